@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.plans import models, summary
+from snapmart.plans import core, ingest, models, summary
+from snapmart.sources import responses as api
 from snapmart.sources.tables import read_table
 
 
@@ -90,3 +91,91 @@ def mart_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = _history(spark, tables_dir)
     stamp = history.select(F.max("load_datetime")).scalar()
     return summary.daily_summary(models.current_history(history), stamp)
+
+
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "raw_assets")
+
+
+def cast_raw_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row typed into the nine core columns."""
+    return core.cast_raw_assets(_raw(spark, tables_dir))
+
+
+def build_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean core table of the whole raw layer."""
+    return core.build_core(_raw(spark, tables_dir))
+
+
+def audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows read, valid and kept per load date."""
+    return core.audit_counts(_raw(spark, tables_dir))
+
+
+def rejected_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows the refine step drops, with the reason."""
+    return core.rejected_raw_rows(_raw(spark, tables_dir))
+
+
+def raw_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and unreadable values per date and field."""
+    return core.raw_null_profile(_raw(spark, tables_dir))
+
+
+def late_labelled_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs labelled with a date other than the day they ran."""
+    return core.late_labelled_runs(_raw(spark, tables_dir))
+
+
+def approx_distinct_assets_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct assets per raw load date."""
+    return core.approx_distinct_assets_daily(_raw(spark, tables_dir))
+
+
+def raw_day_overwrite_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw layer left after replaying every run with partition overwrite."""
+    return core.last_run_per_date(_raw(spark, tables_dir))
+
+
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "api_responses")
+
+
+def envelope_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every HTTP-200 response body."""
+    return api.validate_envelopes(_responses(spark, tables_dir))
+
+
+def envelope_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per record of every valid envelope."""
+    return api.flatten_envelopes(_responses(spark, tables_dir))
+
+
+def record_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record fields and their JSON kinds across valid envelopes."""
+    return api.record_field_inventory(_responses(spark, tables_dir))
+
+
+def source_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request: accepted attempt, attempts used and outcome."""
+    return api.source_snapshots(_responses(spark, tables_dir))
+
+
+def ingest_raw_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw layer built from the landed responses."""
+    return ingest.ingest_raw(_responses(spark, tables_dir))
+
+
+def responses_to_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The core table built straight from the landed responses."""
+    return ingest.responses_to_core(_responses(spark, tables_dir))
+
+
+def fetch_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch outcomes, attempts and failure kinds per execution date."""
+    return ingest.fetch_retry_report(_responses(spark, tables_dir))
+
+
+def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and p95 attempt duration per execution date."""
+    return ingest.latency_quantiles(_responses(spark, tables_dir))
