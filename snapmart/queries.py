@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.plans import core, ingest, models, summary
+from snapmart.plans import checks, core, history, ingest, models, scheduler_log, summary
 from snapmart.sources import responses as api
 from snapmart.sources.tables import read_table
 
@@ -179,3 +179,64 @@ def fetch_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and p95 attempt duration per execution date."""
     return ingest.latency_quantiles(_responses(spark, tables_dir))
+
+
+def _task_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "task_runs")
+
+
+def resume_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per daily run, the task to restart from."""
+    return scheduler_log.resume_points(_task_runs(spark, tables_dir))
+
+
+def missed_logical_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates each job instance skipped."""
+    return scheduler_log.missed_logical_dates(_task_runs(spark, tables_dir))
+
+
+def task_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts, outcomes, retries and mean duration per task."""
+    return scheduler_log.task_attempt_summary(_task_runs(spark, tables_dir))
+
+
+def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core rows of the whole raw layer fitted to history, as one first load (batch 1)."""
+    return history.history_rows(core.build_core(_raw(spark, tables_dir)), 1)
+
+
+def history_null_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core rows a strict history load would reject, with their NULL columns."""
+    return history.null_rejects(core.build_core(_raw(spark, tables_dir)))
+
+
+def history_month_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows a version merge would remove, per month partition."""
+    return history.month_stats(_history(spark, tables_dir))
+
+
+def history_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asset-days written by more than one batch."""
+    return history.version_conflicts(_history(spark, tables_dir))
+
+
+def check_unique_asset_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The (asset_id, load_date) uniqueness check on history as appended."""
+    return history.duplicate_keys(_history(spark, tables_dir))
+
+
+def summary_version_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's summary figures after every history batch."""
+    return history.summary_version_log(_history(spark, tables_dir))
+
+
+def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every enabled data check on the models built from history."""
+    models_ = checks.published_models(_history(spark, tables_dir))
+    return checks.check_suite(models_, read_table(spark, tables_dir, "quality_rules"))
+
+
+def check_violation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model rows breaking a row-level data check."""
+    models_ = checks.published_models(_history(spark, tables_dir))
+    return checks.check_violations(models_, read_table(spark, tables_dir, "quality_rules"))
