@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.plans import checks, core, history, ingest, models, scheduler_log, summary
+from snapmart.plans import checks, core, history, ingest, jobs, models, scheduler_log, summary
+from snapmart.sinks.work import new_work_dir
 from snapmart.sources import responses as api
 from snapmart.sources.tables import read_table
 
@@ -240,3 +241,51 @@ def check_violation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model rows breaking a row-level data check."""
     models_ = checks.published_models(_history(spark, tables_dir))
     return checks.check_violations(models_, read_table(spark, tables_dir, "quality_rules"))
+
+
+def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every model from the history table; report each model's kind and rows.
+
+    Tables are written under a new folder of the session's shared checkpoint
+    folder.
+    """
+    hist = _history(spark, tables_dir)
+    root = new_work_dir(spark, "build_models")
+    stamp = hist.select(F.max("load_datetime")).scalar()
+    summary_rows = jobs.refresh_summary(hist, hist, f"{root}/summary", stamp)
+    return jobs.build_models(spark, hist, summary_rows, root)
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole daily job for the newest execution date of the landed responses.
+
+    The stored history table is the history the new batch is appended to;
+    the run's clock is the newest request time of that date. Returns the
+    check report (failed checks are reported, not raised).
+    """
+    responses = _responses(spark, tables_dir)
+    day, loaded_at = responses.where(F.col("load_date") == responses.select(F.max("load_date")).scalar()) \
+        .select(F.max("load_date"), F.max("requested_at")).first()
+    root = new_work_dir(spark, "daily_refresh")
+    return jobs.daily_refresh(spark, responses, read_table(spark, tables_dir, "quality_rules"), root, day,
+                              loaded_at, base_history=_history(spark, tables_dir), enforce=False)
+
+
+def backfill_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild every execution date of the landed responses; the rebuilt days' summary."""
+    responses = _responses(spark, tables_dir)
+    loaded_at = responses.select(F.max("requested_at")).first()[0]
+    root = new_work_dir(spark, "backfill_replay")
+    return jobs.backfill(spark, responses, root, loaded_at, base_history=_history(spark, tables_dir))
+
+
+def summary_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary table kept by refreshing the dates the history batches touch.
+
+    The history table is applied as it stands to an empty summary table; the
+    version stamp is the newest load time in it.
+    """
+    hist = _history(spark, tables_dir)
+    path = f"{new_work_dir(spark, 'summary_incremental')}/summary"
+    jobs.refresh_summary(hist, hist, path, hist.select(F.max("load_datetime")).scalar())
+    return spark.read.parquet(path).drop("load_month")
