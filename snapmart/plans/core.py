@@ -23,8 +23,10 @@ def typed_fields(raw: DataFrame) -> dict[str, Column]:
     """The nine core columns as expressions over raw text.
 
     Unreadable text becomes NULL; values are rounded half away from zero to
-    the column's scale; ``load_datetime`` is the loader's UTC+3 clock text.
+    the column's scale; ``load_datetime`` is the loader's UTC+3 clock text
+    (a column that already holds timestamps is taken as it is).
     """
+    clock_is_text = dict(raw.dtypes).get("load_datetime") == "string"
     return {
         "asset_id": F.col("id"),
         "symbol": F.col("symbol"),
@@ -33,7 +35,8 @@ def typed_fields(raw: DataFrame) -> dict[str, Column]:
         "price_usd": decimal_from_text(F.col("priceUsd"), 28, 8),
         "change_24h": decimal_from_text(F.col("changePercent24Hr"), 18, 8),
         "market_cap": decimal_from_text(F.col("marketCapUsd"), 38, 2),
-        "load_datetime": instant_from_clock(F.col("load_datetime")),
+        "load_datetime": instant_from_clock(F.col("load_datetime")) if clock_is_text
+        else F.col("load_datetime").cast("timestamp"),
         "load_date": F.col("load_date"),
     }
 

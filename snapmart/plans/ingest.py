@@ -15,6 +15,24 @@ from snapmart.sources.responses import (
 RAW_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields)
 
 
+def raw_rows_of(requests: DataFrame, attempts: DataFrame, zone: str = "+03:00") -> DataFrame:
+    """Raw-layer rows of the ``ok`` requests among ``requests``.
+
+    ``attempts`` are parsed attempts; each ok request contributes the
+    records of its accepted attempt with the request's load date and the
+    attempt's start time as wall-clock text on ``zone``.
+    """
+    accepted = attempts.select(
+        F.col("response_id").alias("accepted_response_id"),
+        clock_from_instant(F.col("requested_at"), zone).alias("load_datetime"),
+        "status", "envelope_timestamp", "records",
+    )
+    ok = requests.where(F.col("outcome") == "ok").select("accepted_response_id", "load_date")
+    joined = ok.join(accepted, "accepted_response_id", "inner")
+    return flatten_records(joined.withColumnRenamed("accepted_response_id", "response_id"),
+                           keep=("load_date", "load_datetime")).select(*RAW_COLUMNS)
+
+
 def ingest_raw(responses: DataFrame, zone: str = "+03:00") -> DataFrame:
     """Raw-layer rows of every request whose snapshot was accepted and valid.
 
@@ -25,15 +43,7 @@ def ingest_raw(responses: DataFrame, zone: str = "+03:00") -> DataFrame:
     Invalid and exhausted requests add nothing.
     """
     attempts = attempt_outcomes(responses)
-    requests = source_snapshots(responses, attempts).where(F.col("outcome") == "ok")
-    accepted = attempts.select(
-        F.col("response_id").alias("accepted_response_id"),
-        clock_from_instant(F.col("requested_at"), zone).alias("load_datetime"),
-        "status", "envelope_timestamp", "records",
-    )
-    joined = requests.select("accepted_response_id", "load_date").join(accepted, "accepted_response_id", "inner")
-    return flatten_records(joined.withColumnRenamed("accepted_response_id", "response_id"),
-                           keep=("load_date", "load_datetime")).select(*RAW_COLUMNS)
+    return raw_rows_of(source_snapshots(responses, attempts), attempts, zone)
 
 
 def responses_to_core(responses: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from snapmart.operators.extremes import arg_max, arg_min
 from snapmart.operators.shares import share_of_total, with_group_total
 from snapmart.operators.snapshot import newest_date
 from snapmart.schemas import (
-    ENRICHED_COLUMNS, HISTORY_COLUMNS, OVERVIEW_COLUMNS, SHARE, STAGING_COLUMNS,
+    CORE_COLUMNS, ENRICHED_COLUMNS, HISTORY_COLUMNS, OVERVIEW_COLUMNS, SHARE, STAGING_COLUMNS,
     STAGING_RENAMES, TOP_ASSETS_COLUMNS,
 )
 
@@ -148,6 +148,12 @@ def market_overview_of_staging(staging: DataFrame, benchmarks=BENCHMARKS) -> Dat
     return overview_by_day(staging.where(F.col("load_date") == day), benchmarks).select(*OVERVIEW_COLUMNS)
 
 
+def overview_of_core(core_rows: DataFrame, benchmarks=BENCHMARKS) -> DataFrame:
+    """The market overview of a core table (one row per asset and day, no versions)."""
+    staging = core_rows.select(*CORE_COLUMNS).withColumnsRenamed(STAGING_RENAMES).select(*STAGING_COLUMNS)
+    return market_overview_of_staging(staging, benchmarks)
+
+
 def market_share_by_day(staging: DataFrame) -> DataFrame:
     """Each row's share of its own day's total market cap."""
     with_total = with_group_total(staging, "market_cap", "day_market_cap", ("load_date",))

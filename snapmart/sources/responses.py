@@ -101,26 +101,49 @@ def _succeeded(status: Column, http_status: Column) -> Column:
     return (http_status == 200) & status.isNotNull() & (status != MALFORMED)
 
 
-def source_snapshots(responses: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
-    """Replay the attempt log under the fetch rules, one row per request.
-
-    Attempts 1 to 3 are walked in order; the first that succeeded is
-    accepted and ends the walk, and an attempt missing from the log counts
-    as a failure. The outcome is ``ok`` for a valid accepted envelope,
-    ``invalid`` for an accepted envelope without data or timestamp (not
-    retried), and ``exhausted`` after three failures. ``wait_seconds`` is the
-    backoff spent before the attempts used: 0, 1 or 3 seconds.
+def decide_requests(attempts: DataFrame, final: bool = True) -> DataFrame:
+    """Apply the fetch rules to parsed attempts; one row per request.
+
+    With ``final`` the log is complete, so an attempt missing from it counts
+    as a failure and every request is decided. Without it (attempts still
+    arriving) a request is decided only once its accepted attempt and every
+    earlier attempt have arrived, or once three failures have; undecided
+    requests are left out.
     """
-    a = attempt_outcomes(responses) if attempts is None else attempts
     within = F.col("attempt_no") <= MAX_ATTEMPTS
     good = within & _succeeded(F.col("status"), F.col("http_status"))
     accepted = F.min(F.when(good, F.struct(F.col("attempt_no").alias("n"), F.col("response_id").alias("id"),
                                            F.col("status").alias("status"))))
-    per_request = a.groupBy("request_id").agg(F.min("load_date").alias("load_date"), accepted.alias("acc"))
+    seen = [F.max(F.when(F.col("attempt_no") == k, True)).alias(f"seen{k}") for k in range(1, MAX_ATTEMPTS + 1)]
+    per_request = attempts.groupBy("request_id").agg(
+        F.min("load_date").alias("load_date"), accepted.alias("acc"), *seen)
     n_used = F.coalesce(F.col("acc.n"), F.lit(MAX_ATTEMPTS))
     waits = F.when(n_used >= 3, BACKOFF_SECONDS[0] + BACKOFF_SECONDS[1]).when(n_used == 2, BACKOFF_SECONDS[0]).otherwise(0)
     outcome = F.when(F.col("acc").isNull(), "exhausted").when(F.col("acc.status") == VALID, "ok").otherwise("invalid")
-    return per_request.select(
+    out = per_request
+    if not final:
+        earlier_seen = F.lit(True)
+        for k in range(1, MAX_ATTEMPTS + 1):
+            earlier_seen = earlier_seen & ((F.lit(k) >= n_used) | F.coalesce(F.col(f"seen{k}"), F.lit(False)))
+        three_failed = F.lit(True)
+        for k in range(1, MAX_ATTEMPTS + 1):
+            three_failed = three_failed & F.coalesce(F.col(f"seen{k}"), F.lit(False))
+        decided = F.when(F.col("acc").isNotNull(), earlier_seen).otherwise(three_failed)
+        out = out.where(decided)
+    return out.select(
         "request_id", "load_date", outcome.alias("outcome"), n_used.cast("int").alias("attempts_used"),
         F.col("acc.id").alias("accepted_response_id"), waits.cast("int").alias("wait_seconds"),
     )
+
+
+def source_snapshots(responses: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
+    """Replay the attempt log under the fetch rules, one row per request.
+
+    Attempts 1 to 3 are walked in order; the first that succeeded is
+    accepted and ends the walk, and an attempt missing from the log counts
+    as a failure. The outcome is ``ok`` for a valid accepted envelope,
+    ``invalid`` for an accepted envelope without data or timestamp (not
+    retried), and ``exhausted`` after three failures. ``wait_seconds`` is the
+    backoff spent before the attempts used: 0, 1 or 3 seconds.
+    """
+    return decide_requests(attempt_outcomes(responses) if attempts is None else attempts, final=True)
