@@ -68,4 +68,6 @@ def clock_from_instant(ts: Column, zone: str = LOADER_ZONE) -> Column:
         F.year(day), F.month(day), F.dayofmonth(day),
         (of_day / 3600).cast("int"), ((of_day / 60) % 60).cast("int"), (of_day % 60).cast("int"),
     )
-    return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock), CLOCK_FORMAT)
+    # A zone-free timestamp of whole seconds cast to text is exactly CLOCK_FORMAT;
+    # date_format would pass it through the session zone.
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock).cast("string")
