@@ -15,6 +15,19 @@ from snapmart.sources.responses import (
 RAW_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields)
 
 
+def stamp_load(records: DataFrame, load_date, loaded_at, zone: str = "+03:00") -> DataFrame:
+    """Stamp a batch of records with its load date and the loader's clock text.
+
+    ``load_date`` is the execution date the batch is for (a label, not the
+    data's date) and ``loaded_at`` the instant of the load, written as
+    ``yyyy-MM-dd HH:mm:ss`` on ``zone``. Both are arguments, so a rerun
+    stamps the same values.
+    """
+    day = F.lit(load_date).cast("date")
+    clock = clock_from_instant(F.lit(loaded_at).cast("timestamp"), zone)
+    return records.withColumns({"load_date": day, "load_datetime": clock})
+
+
 def raw_rows_of(requests: DataFrame, attempts: DataFrame, zone: str = "+03:00") -> DataFrame:
     """Raw-layer rows of the ``ok`` requests among ``requests``.
 

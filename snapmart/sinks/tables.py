@@ -50,6 +50,22 @@ def append_history(df: DataFrame, path: str) -> None:
     append_partitioned(df, path, ("load_month",), ("load_date", "asset_id"))
 
 
+def append_to_warehouse(df: DataFrame, table: str, format: str = "parquet", options: dict | None = None) -> None:
+    """Append history rows to a named warehouse table, creating it if absent.
+
+    For file formats the table is partitioned by ``load_month`` and rows are
+    ordered by (load_date, asset_id) within each task; for ``format="jdbc"``
+    the rows go to an external database whose connection ``options`` (url,
+    user, password, dbtable, ...) come from the caller or the environment,
+    and partitioning is that database's.
+    """
+    out = df.sortWithinPartitions("load_month", "load_date", "asset_id")
+    if format == "jdbc":
+        out.write.format("jdbc").options(**(options or {})).mode("append").save()
+        return
+    out.write.format(format).options(**(options or {})).mode("append").partitionBy("load_month").saveAsTable(table)
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and cut its lineage.
 

@@ -113,3 +113,24 @@ def test_backfill_rebuilds_every_day(spark):
     rebuilt = queries.backfill_replay(spark, tables("sf0.001"))
     days = spark.read.parquet(f"{tables('sf0.001')}/api_responses.parquet").select("load_date").distinct().count()
     assert 0 < rebuilt.count() <= days
+
+
+def test_append_to_warehouse_creates_then_appends(spark):
+    from snapmart.plans import history
+    from snapmart.sinks.tables import append_to_warehouse
+
+    rows = history.history_rows(core.build_core(raw_fixture(spark)), 1)
+    spark.sql("DROP TABLE IF EXISTS history_test")
+    append_to_warehouse(rows, "history_test")
+    append_to_warehouse(rows.withColumn("batch_id", F.lit(2).cast("long")), "history_test")
+    table = spark.table("history_test")
+    assert table.count() == 20 and models.current_history(table.drop("load_month")).count() == 10
+    assert {r[0] for r in table.select("batch_id").distinct().collect()} == {1, 2}
+
+
+def test_stamp_load(spark):
+    from snapmart.plans.ingest import stamp_load
+
+    df = spark.createDataFrame([("bitcoin",)], "id string")
+    r = stamp_load(df, "2026-02-16", dt.datetime(2026, 2, 16, 6, 0, 5, tzinfo=dt.timezone.utc)).first()
+    assert (r["load_date"], r["load_datetime"]) == (dt.date(2026, 2, 16), "2026-02-16 09:00:05")
