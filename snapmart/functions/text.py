@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# An integer: optional sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Characters a decimal number may hold: digits, point, exponent mark and signs.
+DECIMAL_CHARS = "0123456789.eE+-"
+# Characters an integer may hold: digits and signs.
+INTEGER_CHARS = "0123456789+-"
 # Layout of the loader's wall-clock text.
 CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # The loader's clock runs on UTC+3.
@@ -23,36 +23,43 @@ LOADER_ZONE = "+03:00"
 
 def strip_blanks(text: Column) -> Column:
     """Remove surrounding blanks and tabs, nothing else."""
-    return F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    return F.trim(text, F.lit(" \t"))
+
+
+def _only(text: Column, chars: str) -> Column:
+    """True when ``text`` holds nothing but ``chars`` (a cheap character check)."""
+    return F.translate(text, chars, "") == F.lit("")
 
 
 def decimal_from_text(text: Column, precision: int, scale: int) -> Column:
     """Text to ``decimal(precision, scale)``, rounded half away from zero.
 
-    NULL for NULL, for text that is not a decimal number and for values too
-    wide for the type.
+    The text, without surrounding blanks and tabs, must be a decimal number:
+    an optional sign, digits with an optional point, an optional exponent.
+    Anything else ('n/a', 'NaN', '', other white space, non-ASCII digits) and
+    values too wide for the type give NULL. The grammar itself is checked by
+    the decimal cast; the character check keeps out what that cast would
+    otherwise accept.
     """
     body = strip_blanks(text)
-    typed = body.try_cast(f"decimal({precision},{scale})")
-    return F.when(body.rlike(DECIMAL_TEXT), typed)
+    return F.when(_only(body, DECIMAL_CHARS), body.try_cast(f"decimal({precision},{scale})"))
 
 
 def int_from_text(text: Column) -> Column:
     """Text to a 32-bit int; NULL unless it is a sign and digits that fit."""
     body = strip_blanks(text)
-    return F.when(body.rlike(INTEGER_TEXT), body.try_cast("int"))
+    return F.when(_only(body, INTEGER_CHARS), body.try_cast("int"))
 
 
 def instant_from_clock(text: Column, zone: str = LOADER_ZONE) -> Column:
     """Wall-clock text ``yyyy-MM-dd HH:mm:ss`` on ``zone`` to a timestamp.
 
-    The offset is attached to the text before parsing, so the instant does
-    not depend on the session time zone.
+    The zone offset is attached to the text before the cast, so the instant
+    does not depend on the session time zone.
     """
-    return F.try_to_timestamp(
-        F.concat(strip_blanks(text), F.lit(" " + zone)),
-        F.lit(CLOCK_FORMAT + " XXX"),
-    )
+    body = strip_blanks(text)
+    return F.when(F.length(body) == len(CLOCK_FORMAT),
+                  F.concat(body, F.lit(zone)).try_cast("timestamp"))
 
 
 def clock_from_instant(ts: Column, zone: str = LOADER_ZONE) -> Column:
