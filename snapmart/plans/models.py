@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.exact import percent_half_up, percent_of_amount
@@ -209,3 +209,31 @@ def change_quantiles_daily(staging: DataFrame, accuracy: int = 10000) -> DataFra
         "load_date", "row_total",
         F.col("__q")[0].alias("p10"), F.col("__q")[1].alias("p50"), F.col("__q")[2].alias("p90"),
     )
+
+
+def price_change_drift(staging: DataFrame) -> DataFrame:
+    """Provider's 24-hour change next to the change seen in history.
+
+    For every staging row with an earlier date of the same asset: the
+    previous date and price, the days between, the change from that price
+    in percent (exact, half up to 2 places) and the drift of the reported
+    change from it. The reported change uses the provider's own base, so
+    drift flags stale or inconsistent quotes when ``days_between`` is 1.
+    The window runs per asset over its days, so a group is at most one row
+    per calendar day.
+    """
+    w = Window.partitionBy("asset_id").orderBy("load_date")
+    prev = staging.select(
+        "asset_id", "load_date", "price_usd", "price_change_24h_pct",
+        F.lag("load_date").over(w).alias("prev_load_date"),
+        F.lag("price_usd").over(w).alias("prev_price_usd"),
+    ).where(F.col("prev_load_date").isNotNull())
+    actual = percent_half_up(F.col("price_usd") - F.col("prev_price_usd"), F.col("prev_price_usd"))
+    return prev.select(
+        "asset_id", "load_date", "prev_load_date",
+        F.datediff("load_date", "prev_load_date").alias("days_between"),
+        "price_usd", "prev_price_usd",
+        F.col("price_change_24h_pct").alias("reported_change_pct"),
+        actual.cast("decimal(38,2)").alias("actual_change_pct"),
+    ).withColumn("drift_pct", (F.col("reported_change_pct") - F.col("actual_change_pct").cast("decimal(30,2)"))
+                 .cast("decimal(38,8)"))

@@ -81,6 +81,11 @@ def symbol_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.symbol_collisions(_staging(spark, tables_dir))
 
 
+def price_change_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported 24-hour change against the day-over-day change in history."""
+    return models.price_change_drift(_staging(spark, tables_dir))
+
+
 def approx_change_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate percentiles of the 24-hour change per date."""
     return models.change_quantiles_daily(_staging(spark, tables_dir))
