@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.quality import Check, run_checks, violation_rows
 from snapmart.plans import models
+from snapmart.sinks.tables import materialize
 
 # Rules are configuration, read once on the driver to build check expressions;
 # a rules table this large is a mistake, not data.
@@ -31,14 +32,19 @@ def load_checks(rules: DataFrame) -> list[Check]:
 
 
 def published_models(history: DataFrame) -> dict[str, DataFrame]:
-    """The checked models built from appended history, by rules-table name."""
-    staging = models.staging_assets(history)
+    """The checked models built from appended history, by rules-table name.
+
+    Versions are resolved once and the current rows are materialized in the
+    shared checkpoint folder; every model reads that copy, so the history is
+    shuffled once however many models and checks read it.
+    """
+    staging = models.rename_to_staging(materialize(models.current_history(history)))
     enriched = models.enriched_assets(staging)
     return {
         "staging_assets": staging,
         "enriched_assets": enriched,
         "top_assets": models.top_assets(enriched),
-        "market_overview": models.market_overview(history),
+        "market_overview": models.market_overview_of_staging(staging),
     }
 
 

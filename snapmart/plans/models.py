@@ -91,9 +91,16 @@ def top_assets(enriched: DataFrame, max_rank: int = 100) -> DataFrame:
     )
 
 
-def _day_figures(staging: DataFrame) -> DataFrame:
-    """Per date: market totals, mean change and the leading symbols."""
+def _day_figures(staging: DataFrame, benchmarks=BENCHMARKS) -> DataFrame:
+    """Per date: market totals, mean change, leading symbols and benchmark caps.
+
+    The market caps of each benchmark symbol's rows are gathered in the same
+    aggregate (only rows whose symbol is exactly that benchmark, a handful a
+    day), so the overview needs one pass and one shuffle over staging.
+    """
     change = F.col("price_change_24h_pct")
+    caps = [F.collect_list(F.when(F.col("symbol") == F.lit(symbol), F.col("market_cap"))).alias(f"__{column}_caps")
+            for symbol, column in benchmarks]
     return staging.groupBy("load_date").agg(
         F.sum("market_cap").alias("total_market_cap"),
         F.sum(change).alias("__change_sum"),
@@ -102,6 +109,7 @@ def _day_figures(staging: DataFrame) -> DataFrame:
         arg_max(F.col("symbol"), F.col("price_usd")).alias("highest_price_symbol"),
         arg_max(F.col("symbol"), change).alias("top_gainer_symbol"),
         arg_min(F.col("symbol"), change).alias("top_loser_symbol"),
+        *caps,
     )
 
 
@@ -111,13 +119,10 @@ def overview_by_day(staging: DataFrame, benchmarks=BENCHMARKS) -> DataFrame:
     One row per date and per combination of one row of each benchmark
     symbol on that date (exact, case-sensitive symbols): none when a
     benchmark is missing, several when a symbol is shared by several assets.
-    Benchmarks are joined on the date, so only rows of the same day pair up.
     """
-    out = _day_figures(staging)
-    for symbol, column in benchmarks:
-        caps = staging.where(F.col("symbol") == F.lit(symbol)).select(
-            "load_date", F.col("market_cap").alias(f"__{column}_cap"))
-        out = out.join(caps, "load_date", "inner")
+    out = _day_figures(staging, benchmarks)
+    for _, column in benchmarks:
+        out = out.withColumn(f"__{column}_cap", F.explode(f"__{column}_caps"))
     return out.select(
         "load_date",
         F.col("total_market_cap").cast("decimal(38,2)").alias("total_market_cap"),

@@ -66,7 +66,7 @@ def append_to_warehouse(df: DataFrame, table: str, format: str = "parquet", opti
     out.write.format(format).options(**(options or {})).mode("append").partitionBy("load_month").saveAsTable(table)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and cut its lineage.
 
     Needed before overwriting partitions the rows were read from, and it
@@ -99,7 +99,7 @@ def merge_partitions(incoming: DataFrame, path: str, keys: Sequence[str], part_c
             merged = stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)
         else:
             merged = keep_latest(stored.unionByName(incoming), keys, order)
-    merged = _materialize(merged)
+    merged = materialize(merged)
     overwrite_partitions(merged, path, (part_col,))
     return merged
 
