@@ -98,6 +98,11 @@ def audit_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+# Raw fields that decide a row's typed values and its quarantine entry.
+RECORD_IDENTITY = ("id", "load_date", "load_datetime", "symbol", "name", "rank", "priceUsd",
+                   "changePercent24Hr", "marketCapUsd")
+
+
 def rejected_raw_rows(raw: DataFrame) -> DataFrame:
     """Raw rows the refine step drops, each with the first reason that applies.
 
@@ -105,34 +110,43 @@ def rejected_raw_rows(raw: DataFrame) -> DataFrame:
     missing_cap, nonpositive_cap, else superseded (valid, but another row won
     its asset and day). Rejected plus kept rows are all raw rows.
 
-    The winner of each key is found with the same partial group limit as the
-    refine step and carries a row id; superseded rows are the valid rows
-    whose id did not win, an anti-join on a unique id that no hot key can
-    skew.
+    Valid rows are first counted per distinct record (a partial aggregate,
+    so repeated records cost nothing). The winner of each key is chosen
+    among the distinct records with the refine step's partial group limit;
+    every other record is superseded in all its copies, the winner in all
+    copies but one. Records are matched on their full content, so no row
+    ids are needed and a hot key is never gathered in one task.
     """
     t = typed_fields(raw)
-    rid = "__row_id"
-    typed = raw.select(
-        F.col("id"), F.col("load_date"), F.col("load_datetime").alias("__clock"),
-        F.col("priceUsd"), F.col("marketCapUsd"),
-        *[t[c].alias(c) for c in CORE_COLUMNS if c not in ("asset_id", "load_date")],
-        F.monotonically_increasing_id().alias(rid),
-    ).withColumnRenamed("id", "asset_id")
-    price, cap = F.col("price_usd"), F.col("market_cap")
+    price, cap = t["price_usd"], t["market_cap"]
     reason = (
         F.when(price.isNull(), "bad_price")
         .when(price <= 0, "nonpositive_price")
         .when(cap.isNull(), "missing_cap")
         .when(cap <= 0, "nonpositive_cap")
     )
-    flagged = typed.withColumn("reason", reason)
-    out_cols = [F.col("asset_id").alias("id"), F.col("load_date"), F.col("__clock").alias("load_datetime"),
-                F.col("priceUsd"), F.col("marketCapUsd"), F.col("reason")]
+    out_cols = ["id", "load_date", "load_datetime", "priceUsd", "marketCapUsd", "reason"]
+    flagged = raw.select(*RECORD_IDENTITY, reason.alias("reason"))
     invalid = flagged.where(F.col("reason").isNotNull()).select(*out_cols)
-    valid = flagged.where(F.col("reason").isNull())
-    order = core_order() + [F.col("priceUsd").asc_nulls_last(), F.col("marketCapUsd").asc_nulls_last(), F.col(rid).asc()]
-    winners = keep_latest(valid, CORE_KEY, order).select(rid)
-    superseded = (valid.join(winners, rid, "left_anti")
+
+    records = (flagged.where(F.col("reason").isNull())
+               .groupBy(*RECORD_IDENTITY).agg(F.count(F.lit(1)).alias("copies")))
+    typed = records.select("*", *[t[c].alias(f"__{c}") for c in CORE_COLUMNS if c != "load_date"])
+    by_value = [
+        F.col("__load_datetime").desc_nulls_last(), F.col("__price_usd").desc_nulls_last(),
+        F.col("__market_cap").desc_nulls_last(), F.col("__change_24h").desc_nulls_last(),
+        F.col("__symbol").asc_nulls_last(), F.col("__asset_name").asc_nulls_last(), F.col("__rank").asc_nulls_last(),
+    ] + [F.col(c).asc_nulls_last() for c in RECORD_IDENTITY if c not in ("id", "load_date")]
+    winners = keep_latest(typed, ["__asset_id", "load_date"], by_value).select(
+        *[F.col(c).alias(f"w_{c}") for c in RECORD_IDENTITY], F.lit(1).alias("won"))
+    same = None
+    for c in RECORD_IDENTITY:
+        cond = records[c].eqNullSafe(winners[f"w_{c}"])
+        same = cond if same is None else same & cond
+    marked = records.join(winners, same, "left")
+    extra = F.col("copies") - F.coalesce(F.col("won"), F.lit(0))
+    superseded = (marked.where(extra > 0)
+                  .select(*RECORD_IDENTITY, F.explode(F.sequence(F.lit(1), extra.cast("int"))).alias("__copy"))
                   .withColumn("reason", F.lit("superseded")).select(*out_cols))
     return invalid.unionByName(superseded)
 

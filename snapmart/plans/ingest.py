@@ -9,7 +9,7 @@ from snapmart.functions.text import clock_from_instant
 from snapmart.plans.core import build_core
 from snapmart.schemas import RAW_SCHEMA, RECORD_FIELDS
 from snapmart.sources.responses import (
-    MALFORMED, attempt_outcomes, flatten_records, source_snapshots,
+    MALFORMED, attempt_outcomes, decide_requests, flatten_records, source_snapshots,
 )
 
 RAW_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields)
@@ -68,27 +68,29 @@ def fetch_retry_report(responses: DataFrame) -> DataFrame:
     """Per execution date: request outcomes, attempts and failure kinds.
 
     Attempts are counted once per response id and only up to the third;
-    ok, invalid and exhausted requests add up to all requests.
+    ok, invalid and exhausted requests add up to all requests. Attempt
+    counts are taken in the same per-request aggregate that decides the
+    outcome, so every body is parsed once.
     """
-    attempts = attempt_outcomes(responses)
-    per_request = source_snapshots(responses, attempts).groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("outcome") == "ok").cast("long").alias("ok_requests"),
-        F.count_if(F.col("outcome") == "invalid").cast("long").alias("invalid_requests"),
-        F.count_if(F.col("outcome") == "exhausted").cast("long").alias("exhausted_requests"),
-    )
     status = F.col("http_status")
-    per_attempt = attempts.where(F.col("attempt_no") <= 3).groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if(status.isNull()).cast("long").alias("transport_failures"),
-        F.count_if(status != 200).cast("long").alias("http_failures"),
-        F.count_if((status == 200) & (F.col("status") == MALFORMED)).cast("long").alias("malformed_bodies"),
-    )
-    out = per_request.join(per_attempt, "load_date", "left")
-    return out.select(
-        "load_date", "requests", "ok_requests", "invalid_requests", "exhausted_requests",
-        *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)
-          for c in ("attempts", "transport_failures", "http_failures", "malformed_bodies")],
+    within = F.col("attempt_no") <= 3
+    extra = {
+        "n_attempts": F.count_if(within),
+        "n_transport": F.count_if(within & status.isNull()),
+        "n_http": F.count_if(within & (status != 200)),
+        "n_malformed": F.count_if(within & (status == 200) & (F.col("status") == MALFORMED)),
+    }
+    per_request = decide_requests(attempt_outcomes(responses), final=True, extra=extra)
+    o = F.col("outcome")
+    return per_request.groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(o == "ok").cast("long").alias("ok_requests"),
+        F.count_if(o == "invalid").cast("long").alias("invalid_requests"),
+        F.count_if(o == "exhausted").cast("long").alias("exhausted_requests"),
+        F.sum("n_attempts").cast("long").alias("attempts"),
+        F.sum("n_transport").cast("long").alias("transport_failures"),
+        F.sum("n_http").cast("long").alias("http_failures"),
+        F.sum("n_malformed").cast("long").alias("malformed_bodies"),
     )
 
 

@@ -101,14 +101,15 @@ def _succeeded(status: Column, http_status: Column) -> Column:
     return (http_status == 200) & status.isNotNull() & (status != MALFORMED)
 
 
-def decide_requests(attempts: DataFrame, final: bool = True) -> DataFrame:
+def decide_requests(attempts: DataFrame, final: bool = True, extra: dict[str, Column] | None = None) -> DataFrame:
     """Apply the fetch rules to parsed attempts; one row per request.
 
     With ``final`` the log is complete, so an attempt missing from it counts
     as a failure and every request is decided. Without it (attempts still
     arriving) a request is decided only once its accepted attempt and every
     earlier attempt have arrived, or once three failures have; undecided
-    requests are left out.
+    requests are left out. ``extra`` maps output names to aggregates computed
+    in the same per-request aggregate.
     """
     within = F.col("attempt_no") <= MAX_ATTEMPTS
     good = within & _succeeded(F.col("status"), F.col("http_status"))
@@ -116,7 +117,8 @@ def decide_requests(attempts: DataFrame, final: bool = True) -> DataFrame:
                                            F.col("status").alias("status"))))
     seen = [F.max(F.when(F.col("attempt_no") == k, True)).alias(f"seen{k}") for k in range(1, MAX_ATTEMPTS + 1)]
     per_request = attempts.groupBy("request_id").agg(
-        F.min("load_date").alias("load_date"), accepted.alias("acc"), *seen)
+        F.min("load_date").alias("load_date"), accepted.alias("acc"), *seen,
+        *[agg.alias(name) for name, agg in (extra or {}).items()])
     n_used = F.coalesce(F.col("acc.n"), F.lit(MAX_ATTEMPTS))
     waits = F.when(n_used >= 3, BACKOFF_SECONDS[0] + BACKOFF_SECONDS[1]).when(n_used == 2, BACKOFF_SECONDS[0]).otherwise(0)
     outcome = F.when(F.col("acc").isNull(), "exhausted").when(F.col("acc.status") == VALID, "ok").otherwise("invalid")
@@ -133,6 +135,7 @@ def decide_requests(attempts: DataFrame, final: bool = True) -> DataFrame:
     return out.select(
         "request_id", "load_date", outcome.alias("outcome"), n_used.cast("int").alias("attempts_used"),
         F.col("acc.id").alias("accepted_response_id"), waits.cast("int").alias("wait_seconds"),
+        *(extra or {}).keys(),
     )
 
 
