@@ -110,13 +110,15 @@ def rejected_raw_rows(raw: DataFrame) -> DataFrame:
     missing_cap, nonpositive_cap, else superseded (valid, but another row won
     its asset and day). Rejected plus kept rows are all raw rows.
 
-    Valid rows are first counted per distinct record (a partial aggregate,
-    so repeated records cost nothing). The winner of each key is chosen
-    among the distinct records with the refine step's partial group limit;
-    every other record is superseded in all its copies, the winner in all
-    copies but one. Records are matched on their full content, so no row
-    ids are needed and a hot key is never gathered in one task.
+    Raw rows are first counted per distinct record (a partial aggregate, so
+    repeated records collapse before the shuffle) and only distinct records
+    are cast. The winner of each key is chosen among the valid records with
+    the refine step's partial group limit; every other valid record is
+    superseded in all its copies, the winner in all copies but one. Records
+    are matched on their full content, so no row ids are needed and a hot
+    key is never gathered in one task.
     """
+    records = raw.groupBy(*RECORD_IDENTITY).agg(F.count(F.lit(1)).alias("copies"))
     t = typed_fields(raw)
     price, cap = t["price_usd"], t["market_cap"]
     reason = (
@@ -125,13 +127,20 @@ def rejected_raw_rows(raw: DataFrame) -> DataFrame:
         .when(cap.isNull(), "missing_cap")
         .when(cap <= 0, "nonpositive_cap")
     )
+    # Evaluated on the counted records: referring to the count keeps the
+    # optimizer from pushing the reason below the aggregate into every branch,
+    # so all branches share one scan and one shuffle.
+    flagged = records.withColumn("reason", F.when(F.col("copies") > 0, reason))
     out_cols = ["id", "load_date", "load_datetime", "priceUsd", "marketCapUsd", "reason"]
-    flagged = raw.select(*RECORD_IDENTITY, reason.alias("reason"))
-    invalid = flagged.where(F.col("reason").isNotNull()).select(*out_cols)
 
-    records = (flagged.where(F.col("reason").isNull())
-               .groupBy(*RECORD_IDENTITY).agg(F.count(F.lit(1)).alias("copies")))
-    typed = records.select("*", *[t[c].alias(f"__{c}") for c in CORE_COLUMNS if c != "load_date"])
+    def expand(df: DataFrame, n) -> DataFrame:
+        """One row per copy: ``n`` copies of each record."""
+        return (df.where(n > 0).select("*", F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("__copy"))
+                .select(*out_cols))
+
+    invalid = expand(flagged.where(F.col("reason").isNotNull()), F.col("copies"))
+    valid = flagged.where(F.col("reason").isNull())
+    typed = valid.select("*", *[t[c].alias(f"__{c}") for c in CORE_COLUMNS if c != "load_date"])
     by_value = [
         F.col("__load_datetime").desc_nulls_last(), F.col("__price_usd").desc_nulls_last(),
         F.col("__market_cap").desc_nulls_last(), F.col("__change_24h").desc_nulls_last(),
@@ -141,13 +150,10 @@ def rejected_raw_rows(raw: DataFrame) -> DataFrame:
         *[F.col(c).alias(f"w_{c}") for c in RECORD_IDENTITY], F.lit(1).alias("won"))
     same = None
     for c in RECORD_IDENTITY:
-        cond = records[c].eqNullSafe(winners[f"w_{c}"])
+        cond = valid[c].eqNullSafe(winners[f"w_{c}"])
         same = cond if same is None else same & cond
-    marked = records.join(winners, same, "left")
-    extra = F.col("copies") - F.coalesce(F.col("won"), F.lit(0))
-    superseded = (marked.where(extra > 0)
-                  .select(*RECORD_IDENTITY, F.explode(F.sequence(F.lit(1), extra.cast("int"))).alias("__copy"))
-                  .withColumn("reason", F.lit("superseded")).select(*out_cols))
+    marked = valid.join(winners, same, "left").withColumn("reason", F.lit("superseded"))
+    superseded = expand(marked, F.col("copies") - F.coalesce(F.col("won"), F.lit(0)))
     return invalid.unionByName(superseded)
 
 

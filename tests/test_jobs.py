@@ -134,3 +134,43 @@ def test_stamp_load(spark):
     df = spark.createDataFrame([("bitcoin",)], "id string")
     r = stamp_load(df, "2026-02-16", dt.datetime(2026, 2, 16, 6, 0, 5, tzinfo=dt.timezone.utc)).first()
     assert (r["load_date"], r["load_datetime"]) == (dt.date(2026, 2, 16), "2026-02-16 09:00:05")
+
+
+def test_strict_history_load_rejects_nulls(spark):
+    from snapmart.plans import history
+
+    core_rows = core.build_core(raw_fixture(spark))
+    with pytest.raises(Exception, match="NULL in never-NULL column change_24h"):
+        history.history_rows(core_rows, 1, on_null="error").collect()
+    assert history.null_rejects(core_rows).collect()[0]["null_columns"] == ["change_24h"]
+
+
+def test_replaying_runs_keeps_each_days_last_run(spark, scratch_dir):
+    raw = spark.read.parquet(f"{tables('sf0.001')}/raw_assets.parquet")
+    runs = [r[0] for r in raw.select("load_datetime").distinct().orderBy("load_datetime").collect()]
+    path = f"{scratch_dir}/raw"
+    jobs.replay_runs([raw.where(F.col("load_datetime") == run) for run in runs], path)
+    jobs.replay_runs([raw.where(F.col("load_datetime") == runs[-1]), raw.limit(0)], path)
+    got = spark.read.parquet(path).select(*raw.columns)
+    assert normalized(got.collect()) == normalized(queries.raw_day_overwrite_replay(spark, tables("sf0.001")).collect())
+
+
+def test_applying_history_batches_in_any_order(spark, scratch_dir):
+    hist = spark.read.parquet(f"{tables('odd')}/asset_history.parquet")
+    batches = [r[0] for r in hist.select("batch_id").distinct().collect()]
+    path = f"{scratch_dir}/current"
+    for group in (batches[1::3], batches[0::3], batches[2::3], batches[0::3]):
+        jobs.apply_history_batch(hist.where(F.col("batch_id").isin(group)), path)
+    got = spark.read.parquet(path).drop("load_month")
+    assert normalized(got.collect()) == normalized(models.current_history(hist).collect())
+
+
+def test_ingest_day_reports_failed_requests(spark, scratch_dir):
+    responses = spark.read.parquet(f"{tables('odd')}/api_responses.parquet")
+    snapshots = queries.source_snapshots(spark, tables("odd"))
+    day = snapshots.where(F.col("outcome") != "ok").select("load_date").first()
+    if day is None:
+        pytest.skip("no failed request in the table set")
+    failed = jobs.ingest_day(responses, scratch_dir, day[0])
+    want = snapshots.where((F.col("outcome") != "ok") & (F.col("load_date") == day[0])).count()
+    assert failed.count() == want
