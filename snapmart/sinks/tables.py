@@ -25,13 +25,20 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
-def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str] = ("load_date",)) -> None:
+def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str] = ("load_date",),
+                         cluster_by: Sequence[str] = ()) -> None:
     """Replace only the partitions present in ``df``; all others stay.
 
     Reruns of a day are idempotent, and a run with no rows changes nothing
-    (no partition is present, so none is replaced).
+    (no partition is present, so none is replaced). For writes spanning
+    many partitions, ``cluster_by`` range-partitions the rows by the
+    partition columns and those keys first: each task then writes a
+    contiguous run of partitions (few files per partition instead of one per
+    task), and a partition holding most rows is still split between tasks
+    by the key.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out = df.repartitionByRange(*by, *cluster_by) if cluster_by else df
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
