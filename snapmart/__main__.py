@@ -30,12 +30,9 @@ def main(argv=None) -> None:
     parser.add_argument("--master")
     args = parser.parse_args(argv)
 
-    from pyspark.sql import SparkSession
+    from snapmart.session import build_session
 
-    builder = SparkSession.builder.appName(f"snapmart-{args.query}")
-    if args.master:
-        builder = builder.master(args.master)
-    spark = builder.getOrCreate()
+    spark = build_session(f"snapmart-{args.query}", args.master)
     df = getattr(queries, args.query)(spark, args.tables_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
