@@ -106,3 +106,42 @@ def test_registered_stream_queries_equal_batch(spark):
     _same(queries.streaming_ingest_responses(spark, t), queries.ingest_raw_snapshots(spark, t))
     _same(queries.streaming_history_summary(spark, t).drop("load_datetime"),
           queries.mart_daily_summary(spark, t).drop("load_datetime"))
+
+
+def test_crash_after_write_replays_the_batch_without_doubling(spark, scratch_dir):
+    from snapmart.schemas import HISTORY_SCHEMA
+    from snapmart.streaming.runner import read_arrivals, run_batches
+
+    land = f"{scratch_dir}/landing"
+    hist = spark.read.parquet(f"{tables('odd')}/asset_history.parquet")
+    _land(hist, land, 0, 4)
+    current, cp = f"{scratch_dir}/current", f"{scratch_dir}/cp"
+
+    def crash_on_second(batch, batch_id):
+        stream_history.merge_history_batch(batch, current)
+        if batch_id == 1:
+            raise RuntimeError("made up for the test: the driver dies after writing batch 1")
+
+    with pytest.raises(Exception):
+        run_batches(read_arrivals(spark, land, HISTORY_SCHEMA), crash_on_second, cp)
+    stream_history.stream_history_upsert(spark, land, current, cp)
+    _same(spark.read.parquet(current).drop("load_month"), models.current_history(hist))
+
+
+def test_ingest_crash_after_write_does_not_double_rows(spark, scratch_dir):
+    from snapmart.streaming.runner import read_arrivals, run_batches
+
+    land = f"{scratch_dir}/landing"
+    df = spark.read.parquet(f"{tables('odd')}/api_responses.parquet")
+    _land(df, land, 0, 3)
+    log, raw, cp = f"{scratch_dir}/log", f"{scratch_dir}/raw", f"{scratch_dir}/cp"
+
+    def crash_on_second(batch, batch_id):
+        stream_ingest.ingest_batch(batch, batch_id, log, raw)
+        if batch_id == 1:
+            raise RuntimeError("made up for the test: the driver dies after writing batch 1")
+
+    with pytest.raises(Exception):
+        run_batches(read_arrivals(spark, land, stream_ingest.RESPONSE_SCHEMA), crash_on_second, cp)
+    stream_ingest.stream_ingest(spark, land, log, raw, cp)
+    _same(stream_ingest.read_raw(spark, raw), queries.ingest_raw_snapshots(spark, tables("odd")))
