@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.exact import percent_half_up, percent_of_amount
-from snapmart.functions.labels import movement_category, rank_category, sentiment_of_sum
+from snapmart.functions.labels import month_key, movement_category, rank_category, sentiment_of_sum
 from snapmart.operators.dedup import resolve_versions
 from snapmart.operators.extremes import arg_max, arg_min
 from snapmart.operators.shares import share_of_total, with_group_total
@@ -56,7 +56,12 @@ def latest_staging(history: DataFrame) -> DataFrame:
     date's rows are read and shuffled.
     """
     day = newest_date(history)
-    return staging_assets(history.where(F.col("load_date") == day))
+    newest = F.col("load_date") == day
+    if "load_month" in history.columns:
+        # History stored by month: the same date as a partition filter, which
+        # Spark evaluates once the subquery ran and uses to skip every other month.
+        newest = newest & (F.col("load_month") == month_key(day))
+    return staging_assets(history.where(newest))
 
 
 def enriched_assets(staging: DataFrame, share_partition: Sequence[str] = ()) -> DataFrame:

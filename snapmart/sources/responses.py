@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from snapmart.schemas import RECORD_FIELDS
 from snapmart.sources.envelope_parser import (
-    EMPTY_DATA, KIND_NULL, KIND_NUMBER, KIND_OTHER, KIND_STRING, MALFORMED, MISSING_KEY,
-    PARSED_SCHEMA, VALID, parse_batches, parse_envelope,
+    KIND_NULL, KIND_NUMBER, KIND_OTHER, KIND_STRING, MALFORMED, PARSED_SCHEMA, VALID, parse_batches,
 )
 
 # Fetch rules: attempts per request and the waits before the 2nd and 3rd attempt.
