@@ -96,12 +96,16 @@ def merge_partitions(incoming: DataFrame, path: str, keys: Sequence[str], part_c
     touched partitions.
     """
     spark = incoming.sparkSession
-    touched = incoming.select(part_col).distinct()
+    incoming = materialize(incoming)
+    # The partitions one batch touches are few (bounded by the calendar), so
+    # they are listed and used as a static partition filter: only those
+    # partitions of the stored table are read.
+    touched = [r[0] for r in incoming.select(part_col).distinct().collect()]
     existing = read_if_exists(spark, path)
     if existing is None:
         merged = incoming if order is None else keep_latest(incoming, keys, order)
     else:
-        stored = existing.join(touched, part_col, "left_semi").select(*incoming.columns)
+        stored = existing.where(F.col(part_col).isin(touched)).select(*incoming.columns)
         if order is None:
             merged = stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)
         else:
