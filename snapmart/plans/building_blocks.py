@@ -61,8 +61,8 @@ def sink_partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = f"{new_work_dir(spark, 'sink_partition_overwrite')}/core"
     rows = core.build_core(_raw(spark, tables_dir))
-    overwrite_partitions(rows, path)
-    overwrite_partitions(rows, path)
+    overwrite_partitions(rows, path, cluster_by=("asset_id",))
+    overwrite_partitions(rows, path, cluster_by=("asset_id",))
     return spark.read.parquet(path).select(*rows.columns)
 
 

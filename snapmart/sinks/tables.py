@@ -111,7 +111,7 @@ def merge_partitions(incoming: DataFrame, path: str, keys: Sequence[str], part_c
         else:
             merged = keep_latest(stored.unionByName(incoming), keys, order)
     merged = materialize(merged)
-    overwrite_partitions(merged, path, (part_col,))
+    overwrite_partitions(merged, path, (part_col,), cluster_by=keys if len(touched) > 1 else ())
     return merged
 
 
