@@ -259,9 +259,10 @@ def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     hist = _history(spark, tables_dir)
     root = new_work_dir(spark, "build_models")
+    current = jobs.update_current(spark, root, hist)
     stamp = hist.select(F.max("load_datetime")).scalar()
-    summary_rows = jobs.refresh_summary(hist, hist, f"{root}/summary", stamp)
-    return jobs.build_models(spark, hist, summary_rows, root)
+    summary_rows = jobs.refresh_summary(current, current, f"{root}/summary", stamp, resolved=True)
+    return jobs.build_models(spark, current, summary_rows, root)
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

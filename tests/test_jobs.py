@@ -174,3 +174,22 @@ def test_ingest_day_reports_failed_requests(spark, scratch_dir):
     failed = jobs.ingest_day(responses, scratch_dir, day[0])
     want = snapshots.where((F.col("outcome") != "ok") & (F.col("load_date") == day[0])).count()
     assert failed.count() == want
+
+
+def test_two_daily_runs_keep_current_history_and_summary(spark, scratch_dir):
+    t = tables("sf0.01")
+    responses = spark.read.parquet(f"{t}/api_responses.parquet")
+    rules = spark.read.parquet(f"{t}/quality_rules.parquet")
+    base = spark.read.parquet(f"{t}/asset_history.parquet")
+    days = [r[0] for r in responses.select("load_date").distinct().orderBy("load_date").collect()][-2:]
+    for i, day in enumerate(days):
+        report = jobs.daily_refresh(spark, responses, rules, scratch_dir, day, LOADED_AT + dt.timedelta(days=i),
+                                    base_history=base, enforce=False)
+        assert report.count() == rules.where("enabled").count()
+    everything = jobs.read_history(spark, scratch_dir, base)
+    current = spark.read.parquet(f"{scratch_dir}/current").drop("load_month")
+    assert normalized(current.collect()) == normalized(models.current_history(everything).collect())
+    got = spark.read.parquet(f"{scratch_dir}/summary").drop("load_month", "load_datetime")
+    touched = spark.read.parquet(f"{scratch_dir}/history").select("load_date").distinct()
+    want = summary.daily_figures(models.current_history(everything)).join(touched, "load_date", "left_semi")
+    assert normalized(got.collect()) == normalized(want.collect())
