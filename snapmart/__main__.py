@@ -2,7 +2,7 @@
 
     python -m snapmart QUERY TABLES_DIR [--out PATH] [--show N] [--master URL]
 
-With ``--out`` the result is written as Parquet (replacing PATH); otherwise
+With ``--out`` the result is written as Parquet to a new PATH; otherwise
 the first ``--show`` rows are printed. Every public function of
 ``snapmart.queries`` is a query.
 """
@@ -35,7 +35,7 @@ def main(argv=None) -> None:
     spark = build_session(f"snapmart-{args.query}", args.master)
     df = getattr(queries, args.query)(spark, args.tables_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

@@ -50,3 +50,28 @@ def test_python_runs_only_for_response_bodies(spark):
         plan = _plan(getattr(queries, name)(spark, t))
         assert "Python" not in plan and "MapInPandas" not in plan and "ArrowEval" not in plan, name
     assert "MapInPandas" in _plan(queries.envelope_validate(spark, t))
+
+
+def test_dedups_limit_each_key_before_the_shuffle(spark):
+    t = tables("sf0.001")
+    for name in ("build_core", "upsert_latest_version", "staging_assets", "responses_to_core"):
+        plan = _plan(getattr(queries, name)(spark, t))
+        assert "row_number(), 1, Partial" in plan, name
+
+
+def test_hot_key_is_resolved_correctly(spark):
+    # Made up for the test: one asset-day holding most rows of the table, in many versions.
+    rows = [("bitcoin", "BTC", "Bitcoin", 1, i % 97, i) for i in range(3000)] + \
+           [(f"a{i}", f"A{i}", f"A {i}", i + 2, 1, 10**9 + i) for i in range(50)]
+    df = spark.createDataFrame(rows, "asset_id string, symbol string, asset_name string, rank int, v int, batch long")
+    hist = df.selectExpr(
+        "asset_id", "symbol", "asset_name", "rank", "cast(v + 1 as decimal(28,8)) as price_usd",
+        "cast(0 as decimal(18,8)) as change_24h", "cast(v + 10 as decimal(38,2)) as market_cap",
+        "timestamp_seconds(1700000000 + v) as load_datetime", "date'2026-01-01' as load_date", "batch as batch_id",
+    ).repartition(8)
+    from snapmart.plans import models
+
+    got = {r["asset_id"]: r for r in models.current_history(hist).collect()}
+    assert len(got) == 51
+    best = max(((i % 97, i) for i in range(3000)))
+    assert (got["bitcoin"]["batch_id"], int(got["bitcoin"]["price_usd"])) == (best[1], best[0] + 1)
