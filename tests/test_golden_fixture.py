@@ -139,3 +139,34 @@ def test_empty_model_passes_every_check(spark):
     checks = [Check(1, "m", "not_null", ("symbol",)), Check(2, "m", "unique_combination", ("asset_id",)),
               Check(3, "m", "accepted_range", ("market_rank",), 1.0, 100.0, True)]
     assert all(r["passed"] and r["failures"] == 0 for r in run_checks({"m": df}, checks).collect())
+
+
+def _overview_of(spark, rows):
+    # Made up for the test: current history rows of one day (asset, symbol, cap).
+    df = spark.createDataFrame(
+        [(a, s, a, 1, Decimal("1"), Decimal("0"), Decimal(c), dt.datetime(2026, 3, 1, 6), dt.date(2026, 3, 1), 1)
+         for a, s, c in rows],
+        "asset_id string, symbol string, asset_name string, rank int, price_usd decimal(28,8), "
+        "change_24h decimal(18,8), market_cap decimal(38,2), load_datetime timestamp, load_date date, batch_id long")
+    return models.market_overview(df).collect()
+
+
+def test_overview_without_eth_has_no_rows(spark):
+    assert _overview_of(spark, [("bitcoin", "BTC", "60"), ("other", "OTH", "40")]) == []
+
+
+def test_overview_repeats_for_a_shared_benchmark_symbol(spark):
+    rows = _overview_of(spark, [("bitcoin", "BTC", "50"), ("btc-bridged", "BTC", "10"), ("ethereum", "ETH", "40"),
+                                ("lower", "btc", "0.01"), ("blank", "BTC ", "0.01")])
+    assert sorted(r["btc_dominance_pct"] for r in rows) == [Decimal("10.00"), Decimal("50.00")]
+    assert {r["eth_dominance_pct"] for r in rows} == {Decimal("40.00")}
+
+
+def test_a_day_appended_in_two_batches_is_summarized_whole(spark):
+    from snapmart.plans import history as hist_plan
+
+    core_rows = core.build_core(raw_fixture(spark)).where("load_date = '2026-02-16'")
+    first = hist_plan.history_rows(core_rows.where("asset_id < 'e'"), 1).drop("load_month")
+    second = hist_plan.history_rows(core_rows.where("asset_id >= 'e'"), 2).drop("load_month")
+    got = summary.daily_summary(models.current_history(first.unionByName(second)), dt.datetime(2026, 2, 17)).first()
+    assert got["total_assets"] == 8 and got["avg_price"] == Decimal("6838.045")
