@@ -156,10 +156,11 @@ def test_overview_without_eth_has_no_rows(spark):
 
 
 def test_overview_repeats_for_a_shared_benchmark_symbol(spark):
-    rows = _overview_of(spark, [("bitcoin", "BTC", "50"), ("btc-bridged", "BTC", "10"), ("ethereum", "ETH", "40"),
+    rows = _overview_of(spark, [("bitcoin", "BTC", "50"), ("btc-bridged", "BTC", "10"), ("ethereum", "ETH", "39.98"),
                                 ("lower", "btc", "0.01"), ("blank", "BTC ", "0.01")])
     assert sorted(r["btc_dominance_pct"] for r in rows) == [Decimal("10.00"), Decimal("50.00")]
-    assert {r["eth_dominance_pct"] for r in rows} == {Decimal("40.00")}
+    assert {r["eth_dominance_pct"] for r in rows} == {Decimal("39.98")}
+    assert {r["total_market_cap"] for r in rows} == {Decimal("100.00")}
 
 
 def test_a_day_appended_in_two_batches_is_summarized_whole(spark):
