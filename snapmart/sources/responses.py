@@ -149,3 +149,30 @@ def source_snapshots(responses: DataFrame, attempts: DataFrame | None = None) ->
     backoff spent before the attempts used: 0, 1 or 3 seconds.
     """
     return decide_requests(attempt_outcomes(responses) if attempts is None else attempts, final=True)
+
+
+class InvalidSnapshot(RuntimeError):
+    """Raised when a request's snapshot is invalid or its attempts are exhausted."""
+
+
+def landed_attempts(spark, path: str, load_date, pattern: str = "*.json"):
+    """Snapshot files landed under ``path`` as attempt-log rows, one accepted attempt per file.
+
+    Each file holds one response body. The file's path stands for the
+    request (its id is a hash of the path) and its modification time for
+    the request time, so landed snapshots replay through the same replay,
+    ingest and reports as fetched ones.
+    """
+    import datetime as dt
+
+    day = dt.date.fromisoformat(load_date) if isinstance(load_date, str) else load_date
+    files = spark.read.option("pathGlobFilter", pattern).text(path, wholetext=True)
+    meta = files.select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("uri"),
+                        F.col("_metadata.file_modification_time").alias("requested_at"))
+    # A non-negative id below 2**58, so attempt ids (id * 16 + attempt) fit a long.
+    request = F.abs(F.xxhash64("uri") % F.lit(1 << 58))
+    return meta.select(
+        (request * 16 + 1).alias("response_id"), request.alias("request_id"), F.lit(1).alias("attempt_no"),
+        "requested_at", F.lit(day).alias("load_date"), "uri", F.lit(200).alias("http_status"),
+        F.lit(None).cast("string").alias("error"), F.lit(0).alias("elapsed_ms"), "body",
+    )

@@ -61,3 +61,31 @@ def test_fetched_log_feeds_the_replay_and_ingest(spark):
     raw = ingest_raw(log).collect()
     assert [(r["id"], r["priceUsd"], r["timestamp"], r["load_date"]) for r in raw] == \
         [("bitcoin", "1.5", 1700000000000, dt.date(2026, 1, 2))]
+
+
+def test_landed_snapshot_files_replay_like_fetched_ones(spark, scratch_dir):
+    from snapmart.sources.responses import landed_attempts
+
+    # Made up for the test: two landed bodies, one valid and one without data.
+    with open(f"{scratch_dir}/a.json", "w") as f:
+        f.write(GOOD)
+    with open(f"{scratch_dir}/b.json", "w") as f:
+        f.write('{"timestamp": 1700000000000}')
+    log = landed_attempts(spark, scratch_dir, "2026-01-03")
+    outcomes = sorted(r["outcome"] for r in source_snapshots(log).collect())
+    assert outcomes == ["invalid", "ok"]
+    raw = ingest_raw(log).collect()
+    assert [(r["id"], r["load_date"]) for r in raw] == [("bitcoin", dt.date(2026, 1, 3))]
+
+
+def test_invalid_snapshot_can_fail_the_ingest(spark, scratch_dir):
+    import pytest
+
+    from snapmart.plans import jobs
+    from snapmart.sources.responses import InvalidSnapshot
+
+    requests = spark.createDataFrame([(5, "https://api.example/assets", dt.date(2026, 1, 4))],
+                                     "request_id long, uri string, load_date date")
+    log = fetch_snapshots(requests, transport=lambda uri, headers, timeout: (200, '{"timestamp": 1, "data": []}'))
+    with pytest.raises(InvalidSnapshot):
+        jobs.ingest_day(log, f"{scratch_dir}/root", "2026-01-04", on_failed="error")
