@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Tasks of the daily job, in the order they run.
@@ -79,3 +79,22 @@ def task_attempt_summary(task_runs: DataFrame) -> DataFrame:
         F.count_distinct(run_key).cast("long").alias("retried_runs"),
         F.avg(seconds).cast("double").alias("mean_seconds"),
     )
+
+
+def restart_plan(task_runs: DataFrame, tasks=DAILY_TASKS) -> DataFrame:
+    """The tasks each unfinished run still has to run, in order.
+
+    For every run with a resume point: its tasks from the resume point to
+    the end of the job (successful earlier tasks are not rerun), numbered by
+    ``task_order``. Runs of one job instance are numbered by ``run_order``
+    in date order, so they can be restarted one at a time.
+    """
+    resume = resume_points(task_runs, tasks).where(F.col("resume_from").isNotNull())
+    order = F.array(*[F.lit(t) for t in tasks])
+    start = F.array_position(order, F.col("resume_from"))
+    runs = resume.select(
+        "dag_id", "logical_date", "resume_from",
+        F.dense_rank().over(Window.partitionBy("dag_id").orderBy("logical_date")).alias("run_order"),
+        F.posexplode(F.slice(order, start.cast("int"), F.lit(len(tasks)))).alias("step", "task_name"),
+    )
+    return runs.select("dag_id", "run_order", "logical_date", (F.col("step") + 1).alias("task_order"), "task_name")

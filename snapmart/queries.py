@@ -199,6 +199,11 @@ def resume_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scheduler_log.resume_points(_task_runs(spark, tables_dir))
 
 
+def restart_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks each unfinished daily run still has to run, runs in date order."""
+    return scheduler_log.restart_plan(_task_runs(spark, tables_dir))
+
+
 def missed_logical_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dates each job instance skipped."""
     return scheduler_log.missed_logical_dates(_task_runs(spark, tables_dir))
