@@ -47,8 +47,12 @@ def cast_raw_assets(raw: DataFrame) -> DataFrame:
 
 
 def is_valid(price: Column, cap: Column) -> Column:
-    """Price and market cap both present and above zero (after the cast)."""
-    return price.isNotNull() & (price > 0) & cap.isNotNull() & (cap > 0)
+    """Price and market cap both present and above zero (after the cast).
+
+    A NULL compares to NULL, never true, so a missing value fails without a
+    separate test (and each cast is evaluated once).
+    """
+    return F.coalesce((price > 0) & (cap > 0), F.lit(False))
 
 
 def core_order() -> list[Column]:
