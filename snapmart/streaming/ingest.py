@@ -54,10 +54,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, log_path: str, raw_path: str,
     arrivals = attempt_outcomes(batch).withColumn("arrival", F.lit(batch_id).cast("long"))
     overwrite_partitions(arrivals, log_path, ("load_date", "arrival"))
     touched = batch.select("request_id", "load_date").distinct()
+    # The execution dates one batch touches are few (bounded by the calendar);
+    # as a static partition filter they keep each batch from scanning the whole log.
+    days = [r[0] for r in touched.select("load_date").distinct().collect()]
     log = (spark.read.parquet(log_path)
-           .join(touched.select("load_date").distinct(), "load_date", "left_semi")
-           .join(touched.select("request_id"), "request_id", "left_semi")
-           .where(F.col("arrival") <= batch_id))
+           .where(F.col("load_date").isin(days) & (F.col("arrival") <= batch_id))
+           .join(touched.select("request_id"), "request_id", "left_semi"))
     attempts = _first_arrivals(log)
     now = decide_requests(attempts, final=False)
     before = decide_requests(attempts.where(F.col("arrival") < batch_id), final=False)
