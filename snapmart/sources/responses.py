@@ -24,6 +24,7 @@ from snapmart.sources.envelope_parser import (
 MAX_ATTEMPTS = 3
 BACKOFF_SECONDS = (1, 2)
 
+
 def unique_attempts(responses: DataFrame) -> DataFrame:
     """The attempt log with repeated log rows of one response_id kept once."""
     return responses.dropDuplicates(["response_id"])
