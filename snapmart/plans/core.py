@@ -195,7 +195,7 @@ def late_labelled_runs(raw: DataFrame) -> DataFrame:
     run with an earlier date; ``lag_days`` is run date minus label.
     """
     runs = raw.groupBy("load_date", "load_datetime").agg(F.count(F.lit(1)).alias("run_rows"))
-    run_date = F.to_date(F.substring(F.col("load_datetime"), 1, 10))
+    run_date = F.substring(F.col("load_datetime"), 1, 10).try_cast("date")
     return (
         runs.withColumn("run_date", run_date)
         .where(F.col("run_date") != F.col("load_date"))
