@@ -8,6 +8,7 @@ rows it read, kept and dropped, and why.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,6 +108,26 @@ RECORD_IDENTITY = ("id", "load_date", "load_datetime", "symbol", "name", "rank",
                    "changePercent24Hr", "marketCapUsd")
 
 
+def _reason(t: dict[str, Column]) -> Column:
+    price, cap = t["price_usd"], t["market_cap"]
+    return (
+        F.when(price.isNull(), "bad_price")
+        .when(price <= 0, "nonpositive_price")
+        .when(cap.isNull(), "missing_cap")
+        .when(cap <= 0, "nonpositive_cap")
+    )
+
+
+def _file_row_identity(raw: DataFrame) -> list[Column] | None:
+    """(file, row index) of each row of a file scan; None for other DataFrames."""
+    ident = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")]
+    try:
+        raw.select(*ident).schema
+    except AnalysisException:
+        return None
+    return ident
+
+
 def rejected_raw_rows(raw: DataFrame) -> DataFrame:
     """Raw rows the refine step drops, each with the first reason that applies.
 
@@ -114,6 +135,41 @@ def rejected_raw_rows(raw: DataFrame) -> DataFrame:
     missing_cap, nonpositive_cap, else superseded (valid, but another row won
     its asset and day). Rejected plus kept rows are all raw rows.
 
+    Invalid rows go straight from the scan to the output. Each valid row
+    carries its place in the stored files (file, row index), a stable
+    identity; the winner of each key is chosen with the refine step's
+    partial group limit, that identity breaking full ties, and superseded
+    rows are the valid rows whose identity did not win - an anti-join on a
+    unique, uniformly hashed key. No group of repeated records, however
+    large, is gathered in one task.
+    """
+    identity = _file_row_identity(raw)
+    if identity is None:
+        return _rejected_by_counting(raw)
+    t = typed_fields(raw)
+    out_cols = ["id", "load_date", "load_datetime", "priceUsd", "marketCapUsd", "reason"]
+    rows = raw.select(
+        "id", "load_date", "load_datetime", "priceUsd", "marketCapUsd", *identity,
+        *[t[c].alias(f"__{c}") for c in CORE_COLUMNS if c != "load_date"],
+        _reason(t).alias("reason"),
+    )
+    invalid = rows.where(F.col("reason").isNotNull()).select(*out_cols)
+    valid = rows.where(F.col("reason").isNull())
+    by_value = [
+        F.col("__load_datetime").desc_nulls_last(), F.col("__price_usd").desc_nulls_last(),
+        F.col("__market_cap").desc_nulls_last(), F.col("__change_24h").desc_nulls_last(),
+        F.col("__symbol").asc_nulls_last(), F.col("__asset_name").asc_nulls_last(), F.col("__rank").asc_nulls_last(),
+        F.col("__file").asc(), F.col("__row").asc(),
+    ]
+    winners = keep_latest(valid, ["__asset_id", "load_date"], by_value).select("__file", "__row")
+    superseded = (valid.join(winners, ["__file", "__row"], "left_anti")
+                  .withColumn("reason", F.lit("superseded")).select(*out_cols))
+    return invalid.unionByName(superseded)
+
+
+def _rejected_by_counting(raw: DataFrame) -> DataFrame:
+    """``rejected_raw_rows`` for raw rows that were not read from files.
+
     Raw rows are first counted per distinct record (a partial aggregate, so
     repeated records collapse before the shuffle) and only distinct records
     are cast. The winner of each key is chosen among the valid records with
@@ -139,7 +195,8 @@ def rejected_raw_rows(raw: DataFrame) -> DataFrame:
 
     def expand(df: DataFrame, n) -> DataFrame:
         """One row per copy: ``n`` copies of each record."""
-        return (df.where(n > 0).select("*", F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("__copy"))
+        return (df.where(n > 0)
+                .select("*", F.explode(F.sequence(F.lit(1).cast("long"), n.cast("long"))).alias("__copy"))
                 .select(*out_cols))
 
     invalid = expand(flagged.where(F.col("reason").isNotNull()), F.col("copies"))

@@ -193,3 +193,16 @@ def test_two_daily_runs_keep_current_history_and_summary(spark, scratch_dir):
     touched = spark.read.parquet(f"{scratch_dir}/history").select("load_date").distinct()
     want = summary.daily_figures(models.current_history(everything)).join(touched, "load_date", "left_semi")
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_a_huge_group_of_identical_copies_is_rejected_but_one(spark, scratch_dir):
+    # Made up for the test: one raw record repeated 5000 times next to the fixture rows.
+    raw = raw_fixture(spark)
+    hot = (raw.where("id = 'alpha'")
+           .withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(4999)))).drop("copy"))
+    raw.unionByName(hot).write.parquet(f"{scratch_dir}/raw")
+    stored = spark.read.parquet(f"{scratch_dir}/raw")
+    rejected = core.rejected_raw_rows(stored)
+    reasons = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
+    assert reasons["superseded"] == 1 + 4999
+    assert rejected.count() + core.build_core(stored).count() == stored.count()
