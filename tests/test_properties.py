@@ -113,3 +113,57 @@ def test_refine_matches_python_and_is_stable(spark, rows):
     assert normalized(got.collect()) == want
     assert normalized(core.build_core(raw.repartition(3)).collect()) == want
     assert normalized(core.refine(got).collect()) == want
+
+
+# Made up for the test: response bodies of each kind the fetch rules tell apart.
+BODIES = {
+    "valid": '{"timestamp": 1, "data": [{"id": "bitcoin", "priceUsd": 1.50}]}',
+    "null_ts": '{"timestamp": null, "data": [{"id": "eth"}]}',
+    "empty": '{"timestamp": 1, "data": []}',
+    "no_data": '{"timestamp": 1}',
+    "truncated": '{"timestamp": 1, "data": [{"id": "bit',
+    "html": "<html>rate limited</html>",
+}
+ATTEMPT = st.tuples(
+    st.integers(min_value=1, max_value=4),                    # attempt_no
+    st.sampled_from([200, 200, 200, 429, 500, None]),         # http_status
+    st.sampled_from(sorted(BODIES)),                          # body kind
+    st.booleans(),                                            # logged twice
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(ATTEMPT, min_size=1, max_size=5), min_size=1, max_size=6))
+def test_fetch_replay_matches_the_rules(spark, requests):
+    from snapmart.sources.envelope_parser import parse_envelope
+    from snapmart.sources.responses import source_snapshots
+
+    rows, want = [], {}
+    response_id = 0
+    for request_id, attempts in enumerate(requests):
+        logged = []
+        for attempt_no, status, kind, twice in attempts:
+            response_id += 1
+            body = BODIES[kind]
+            row = (response_id, request_id, attempt_no, dt.datetime(2026, 1, 1, 6), dt.date(2026, 1, 1),
+                   "https://api.example/assets", status, None, 10, body)
+            rows += [row, row] if twice else [row]
+            logged.append(row)
+        accepted = None
+        for n in (1, 2, 3):
+            ok = sorted((r for r in logged if r[2] == n and r[6] == 200 and parse_envelope(r[9])[0] != "malformed"),
+                        key=lambda r: r[0])
+            if ok:
+                accepted = ok[0]
+                break
+        if accepted is None:
+            want[request_id] = ("exhausted", 3, None, 3)
+        else:
+            outcome = "ok" if parse_envelope(accepted[9])[0] == "valid" else "invalid"
+            want[request_id] = (outcome, accepted[2], accepted[0], {1: 0, 2: 1, 3: 3}[accepted[2]])
+    df = spark.createDataFrame(rows, "response_id long, request_id long, attempt_no int, requested_at timestamp, "
+                                     "load_date date, uri string, http_status int, error string, elapsed_ms int, "
+                                     "body string")
+    got = {r["request_id"]: (r["outcome"], r["attempts_used"], r["accepted_response_id"], r["wait_seconds"])
+           for r in source_snapshots(df).collect()}
+    assert got == want
