@@ -133,9 +133,3 @@ def publish_table(df: DataFrame, root: str, name: str) -> str:
     spark = df.sparkSession
     spark.read.parquet(path).createOrReplaceTempView(name)
     return path
-
-
-def newest_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest complete version of a table published under ``root``."""
-    versions = spark.read.parquet(f"{root.rstrip('/')}/{name}")
-    return versions.where(F.col("v") == versions.select(F.max("v")).scalar()).drop("v")

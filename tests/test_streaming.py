@@ -145,3 +145,17 @@ def test_ingest_crash_after_write_does_not_double_rows(spark, scratch_dir):
         run_batches(read_arrivals(spark, land, stream_ingest.RESPONSE_SCHEMA), crash_on_second, cp)
     stream_ingest.stream_ingest(spark, land, log, raw, cp)
     _same(stream_ingest.read_raw(spark, raw), queries.ingest_raw_snapshots(spark, tables("odd")))
+
+
+def test_overview_stream_publishes_an_empty_overview(spark, scratch_dir):
+    land = f"{scratch_dir}/landing"
+    hist = spark.read.parquet(f"{tables('odd')}/asset_history.parquet")
+    newest = hist.select(F.max("load_date")).first()[0]
+    _land(hist, land, 0, 2)
+    stream_history.stream_market_overview(spark, land, f"{scratch_dir}/current", f"{scratch_dir}/pub", f"{scratch_dir}/cp")
+    # Made up for the test: a later day on which no asset carries the symbol ETH.
+    later = hist.where((F.col("load_date") == newest) & (F.col("symbol") != "ETH")) \
+        .withColumn("load_date", F.date_add("load_date", 1))
+    _land(later, land, 10, 1)
+    stream_history.stream_market_overview(spark, land, f"{scratch_dir}/current", f"{scratch_dir}/pub", f"{scratch_dir}/cp")
+    assert stream_history.published_overview(spark, f"{scratch_dir}/pub").count() == 0
