@@ -21,9 +21,9 @@ from snapmart.operators.dedup import keep_latest
 from snapmart.operators.extremes import arg_max, arg_min
 from snapmart.operators.shares import share_of_total
 from snapmart.operators.snapshot import newest_date
-from snapmart.plans import core, history, ingest, models, summary
-from snapmart.schemas import CAP
-from snapmart.sinks.tables import append_history, overwrite_partitions, publish_table, publish_view
+from snapmart.plans import core, history, ingest, jobs, models, summary
+from snapmart.schemas import CAP, RAW_SCHEMA
+from snapmart.sinks.tables import append_history, overwrite_partitions, publish_table, publish_view, read_if_exists
 from snapmart.sinks.work import new_work_dir
 from snapmart.sources.tables import read_catalog_table, read_day, read_table, table_path
 
@@ -250,18 +250,11 @@ def check_unique_combination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest execution date's accepted snapshots landed in a raw layer and read back."""
-    from snapmart.plans import jobs
-
     responses = read_table(spark, tables_dir, "api_responses")
     day = responses.select(F.max("load_date")).first()[0]
     root = new_work_dir(spark, "ingest_raw")
     jobs.ingest_day(responses, root, day)
-    raw = spark.read.parquet(f"{root}/raw") if _exists(spark, f"{root}/raw") else None
-    return raw.select(*ingest.RAW_COLUMNS) if raw is not None else ingest.ingest_raw(responses.limit(0))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from snapmart.sinks.tables import read_if_exists
-
-    return read_if_exists(spark, path) is not None
-
+    raw = read_if_exists(spark, f"{root}/raw")
+    if raw is None:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return raw.select(*ingest.RAW_COLUMNS)
