@@ -1,6 +1,7 @@
 """Run one query over a folder of input tables.
 
     python -m snapmart QUERY TABLES_DIR [--out PATH] [--show N] [--master URL]
+    python -m snapmart --list
 
 With ``--out`` the result is written as Parquet to a new PATH; otherwise
 the first ``--show`` rows are printed. Every public function of
@@ -21,6 +22,15 @@ def available() -> list[str]:
 
 
 def main(argv=None) -> None:
+    if argv is None:
+        import sys
+
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name in available():
+            first = (getattr(queries, name).__doc__ or "").strip().splitlines()[0]
+            print(f"{name:34s} {first}")
+        return
     parser = argparse.ArgumentParser(prog="python -m snapmart", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("query", choices=available())
