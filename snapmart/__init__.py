@@ -15,6 +15,11 @@ Layout:
 * ``plans``      the jobs and marts, each a function of DataFrames
 * ``streaming``  the same jobs kept current from a stream of appended rows
 * ``queries``    every job bound to a directory of input tables
+* ``plans.building_blocks``  each operator applied on its own to the tables
+* ``session``    session settings for large runs
+
+``python -m snapmart --list`` lists the queries; ``python -m snapmart QUERY
+TABLES_DIR`` runs one.
 """
 
 __version__ = "0.1.0"
