@@ -206,3 +206,10 @@ def test_a_huge_group_of_identical_copies_is_rejected_but_one(spark, scratch_dir
     reasons = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
     assert reasons["superseded"] == 1 + 4999
     assert rejected.count() + core.build_core(stored).count() == stored.count()
+
+
+def test_refine_day_writes_its_audit_counts(spark, scratch_dir):
+    overwrite_partitions(raw_fixture(spark), f"{scratch_dir}/raw")
+    counts = jobs.refine_day(spark, scratch_dir, "2026-02-16").collect()
+    assert [(r["rows_read"], r["rows_valid"], r["rows_kept"]) for r in counts] == [(13, 9, 8)]
+    assert spark.read.parquet(f"{scratch_dir}/audit").count() == 1
