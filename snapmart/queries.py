@@ -1,7 +1,11 @@
 """Every job and report bound to a directory of input tables.
 
 Each function takes a session and the directory that holds the input tables
-(``<dir>/<table>.parquet``) and returns the result as a lazy DataFrame.
+(``<dir>/<table>.parquet``) and returns the result as a DataFrame. Reports
+are lazy plans. Whole jobs and streams (``build_models``, ``daily_refresh``,
+``backfill_replay``, ``summary_incremental``, ``streaming_*``) and the data
+checks run their writes when called, under a new folder of the session's
+``spark.checkpoint.dir``, and return what they stored.
 """
 
 from __future__ import annotations
