@@ -14,8 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 2 << 20
+#: Rows that Spark hands to a Python task at a time, where the session leaves Spark's default of 10,000.
+BATCH_ROWS = "1000"
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 PUNCTUATION = bytes(b for b in range(0x80) if not chr(b).isalnum())
@@ -25,6 +28,13 @@ _BYTE_CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63,
 _powers = np.ones(1, np.uint64)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts reach Python tasks in small batches, unless the session sets its own size."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, BATCH_ROWS)
+
+
 @dataclass
 class TextBlock:
     """Whole texts laid end to end: text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""

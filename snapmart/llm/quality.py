@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.blocks import TextBlock, shingle_hashes, text_blocks, word_hashes
+from snapmart.llm.blocks import TextBlock, bound_batches, shingle_hashes, text_blocks, word_hashes
 from snapmart.llm.labels import MAX_FITTED, labelled_sample, sample_by_hash
 
 #: Byte classes whose shares are features.
@@ -117,6 +117,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_fitted: int = MAX_F
     share of the labelled ones. At most ``max_fitted`` labelled and as many
     unlabelled documents are used.
     """
+    bound_batches(documents.sparkSession)
     sample = labelled_sample(labels, "quality", max_fitted)
     good, n = sample.agg(F.sum("label"), F.count("*")).first()
     prior = min(max((good or 0) / n, 0.01), 0.99) if n else 0.5

@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.blocks import mix, shingle_hashes, text_blocks, word_hashes
+from snapmart.llm.blocks import bound_batches, mix, shingle_hashes, text_blocks, word_hashes
 from snapmart.sinks.work import new_work_dir
 
 #: Bins of the frequency sketch that orders the n-grams.
@@ -248,6 +248,7 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
     ``component_id`` is the smallest id reachable over links, the document's
     own included; documents without links keep their own.
     """
+    bound_batches(documents.sparkSession)
     spark, work = documents.sparkSession, new_work_dir(documents.sparkSession, "similar")
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     sketch = rows.select("text").mapInArrow(_sketch(size), "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()  # at most SKETCH_BINS rows

@@ -26,11 +26,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapmart.llm.blocks import text_blocks
+from snapmart.llm.blocks import bound_batches, text_blocks
 
 END_ID = 1
-#: Words of a worker's cache of encoded words, about 250 MB.
-CACHED_WORDS = 1_500_000
+#: Words of a worker's cache of encoded words, about 100 MB.
+CACHED_WORDS = 600_000
 #: Words encoded in one call of the tokenizer.
 WORDS_PER_CALL = 64
 
@@ -69,6 +69,14 @@ class WordEncoder:
         self.places: dict[str, int] = {}
         self.ids, self.starts = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
 
+    def forget_all_but(self, words: list[str]) -> None:
+        """Drop the cache but for the given words, which are the likeliest to come again."""
+        kept = [w for w in words if w in self.places]
+        ids, ends = self._ids_of(np.fromiter((self.places[w] for w in kept), np.int64, len(kept)))
+        self.clear()
+        self._add(kept, [ids], np.diff(ends))
+        self.ids, self.starts = [np.concatenate(self.ids)], [np.concatenate(self.starts)]
+
     def learn(self, words: list[str]) -> None:
         """Encode new words, many in one call.
 
@@ -123,7 +131,7 @@ class WordEncoder:
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.places) + len(words) > CACHED_WORDS:
-            self.clear()
+            self.forget_all_but(words)
         if new := [w for w in words if w not in self.places]:
             self.learn(new)
             self.ids, self.starts = [np.concatenate(self.ids)], [np.concatenate(self.starts)]
@@ -148,7 +156,7 @@ def _encode_partition(tokenizer_file: str, end_id: int):
         encoder = _encoders.get(tokenizer_file) or _encoders.setdefault(tokenizer_file, WordEncoder(tokenizer_file))
         part, seen = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for block in text_blocks(batch["text"], 8 << 20):
+            for block in text_blocks(batch["text"], 2 << 20):
                 rows = batch.slice(block.first_row, len(block))
                 ids, offsets = encoder.encode(rows["text"], end_id)
                 yield pa.RecordBatch.from_arrays([
@@ -167,6 +175,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
     row keeps its offset within its file, and ``<path>/parts`` the offset of
     each file. For the tokenizers that suit, see ``WordEncoder``.
     """
+    bound_batches(documents.sparkSession)
     spark = documents.sparkSession
     (documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

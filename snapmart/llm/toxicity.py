@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.blocks import PUNCTUATION, TextBlock, text_blocks, word_hashes
+from snapmart.llm.blocks import PUNCTUATION, TextBlock, bound_batches, text_blocks, word_hashes
 from snapmart.llm.labels import MAX_FITTED, labelled_sample
 
 #: Lengths of the stems, in bytes.
@@ -172,6 +172,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_fitted: int = MAX_
     At most ``max_fitted`` labelled documents are used; corpus frequencies
     come from every document.
     """
+    bound_batches(documents.sparkSession)
     sample = F.broadcast(labelled_sample(labels, "toxic", max_fitted))  # bounded by max_fitted
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     fitted = rows.join(sample, "doc_id").select("doc_id", "text", "label")
