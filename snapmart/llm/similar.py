@@ -223,7 +223,9 @@ def connected_components(edges: DataFrame, path: str) -> DataFrame:
     under ``path``; the number of rounds grows with the logarithm of the size.
     """
     spark = edges.sparkSession
-    state, last = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), None
+    # Written first: a round reads its edges several times, and they may come from a long plan.
+    edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().write.parquet(f"{path}/edges")
+    state, last = spark.read.parquet(f"{path}/edges"), None
     for turn in range(100):
         both = state.unionByName(state.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
