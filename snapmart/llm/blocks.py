@@ -118,7 +118,7 @@ def shingle_hashes(words: np.ndarray, first_word: np.ndarray, size: int) -> tupl
     """
     counts = np.diff(first_word)
     combined = words.copy()
-    for k in range(1, size):
+    for k in range(1, min(size, len(words))):
         n = len(words) - k
         combined[:n] = mix(combined[:n] * np.uint64(3)) + words[k:]
     per_text = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
