@@ -108,12 +108,17 @@ def _report_row(check: Check, failures: Column) -> Column:
     )
 
 
+def _no_rows(models: dict[str, DataFrame], schema: str) -> DataFrame:
+    return next(iter(models.values())).sparkSession.createDataFrame([], schema)
+
+
 def run_checks(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Evaluate ``checks`` on ``models``; one report row per check.
 
     Columns: rule_id, model, check_kind, column_name, failures, passed.
     Row-level checks of one model share a single aggregate; each uniqueness
-    check is one grouped count. The report is one lazy DataFrame.
+    check is one grouped count. The report is one lazy DataFrame, empty
+    without checks.
     """
     parts: list[DataFrame] = []
     by_model: dict[str, list[Check]] = {}
@@ -137,7 +142,7 @@ def run_checks(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFra
         rows = F.array(*[_report_row(c, F.col(f"f{i}")) for i, c in enumerate(model_checks)])
         parts.append(counts.select(F.inline(rows)))
     if not parts:
-        raise ValueError("no checks to run")
+        return _no_rows(models, "rule_id long, model string, check_kind string, column_name string, failures long, passed boolean")
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
@@ -174,6 +179,8 @@ def violation_rows(models: dict[str, DataFrame], checks: Sequence[Check],
             *[F.col(f"__{k}").alias(k) for k in row_id if k != "asset_id"],
             F.col("hit.bad_value").alias("bad_value"),
         ))
+    if not parts:
+        return _no_rows(models, "rule_id long, asset_id string, load_date date, bad_value string").select("rule_id", *row_id, "bad_value")
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

@@ -9,17 +9,13 @@ from snapmart.operators.quality import Check, run_checks, violation_rows
 from snapmart.plans import models
 from snapmart.sinks.tables import materialize
 
-# Rules are configuration, read once on the driver to build check expressions;
-# a rules table this large is a mistake, not data.
-MAX_RULES = 10_000
-
 
 def load_checks(rules: DataFrame) -> list[Check]:
-    """The enabled rules of a rules table as checks, ordered by rule id."""
-    enabled = rules.where(F.col("enabled")).orderBy("rule_id")
-    rows = enabled.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} enabled rules")
+    """The enabled rules of a rules table as checks, ordered by rule id.
+
+    Rules are configuration, read once to build the check expressions.
+    """
+    rows = rules.where(F.col("enabled")).orderBy("rule_id").collect()
     return [
         Check(
             rule_id=r["rule_id"], model=r["model"], kind=r["check_kind"], columns=tuple(r["column_names"]),

@@ -25,6 +25,14 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
+def replace_day(df: DataFrame, path: str, day: dt.date, by: str = "load_date") -> None:
+    """Replace one day's partition with ``df``, also when it has no rows.
+
+    For reports: a day that was repaired must not keep its old findings.
+    """
+    df.drop(by).write.mode("overwrite").parquet(f"{path}/{by}={day.isoformat()}")
+
+
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str] = ("load_date",),
                          cluster_by: Sequence[str] = ()) -> None:
     """Replace only the partitions present in ``df``; all others stay.

@@ -19,15 +19,6 @@ if ROOT not in sys.path:
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (ROOT, os.environ.get("PYTHONPATH")) if p)
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables(sf: str) -> str:
-    """Folder of one table set: 'sf0.001', 'sf0.01', 'sf0.1' or the odd-rows set 'odd'."""
-    return os.path.join(data_root(), sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

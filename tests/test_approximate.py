@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from conftest import tables
+from table_sets import tables
 from snapmart import queries
 
 

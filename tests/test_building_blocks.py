@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_sets import tables
 from oracle import assert_matches_sql, normalized, sql_text
 from snapmart import queries
 from snapmart.plans import building_blocks as bb

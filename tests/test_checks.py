@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import tables
+from table_sets import tables
 from snapmart import queries
 from snapmart.plans.checks import published_models
 

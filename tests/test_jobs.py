@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_sets import tables
 from fixture import raw_fixture
 from oracle import normalized
 from snapmart import queries

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import tables
+from table_sets import tables
 from snapmart import queries
 from snapmart.sources.tables import read_day
 

@@ -11,7 +11,7 @@ import json
 
 import pytest
 
-from conftest import tables
+from table_sets import tables
 from snapmart import queries
 from snapmart.sources.envelope_parser import parse_envelope
 

@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_sets import tables
 from oracle import normalized
 from snapmart import queries
 from snapmart.plans import core, models, summary
