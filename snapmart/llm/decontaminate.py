@@ -93,9 +93,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, similarity: f
     shared = texts.select("row", "doc_words", F.posexplode("shingles").alias("place", "shingle")).join(
         item_shingles.select("n_words", F.posexplode("shingles").alias("at", "shingle")).distinct(), "shingle")
     last = F.greatest(F.col("doc_words") - F.col("n_words"), F.lit(0))
-    windows = shared.select("row", "n_words", F.least(F.greatest(F.col("place") - F.col("at"), F.lit(0)), last).alias("first_word")).distinct()
+    # Few are left of many texts: written, their size is known, and the texts need not be shuffled to meet them.
+    shared.select("row", "n_words", F.least(F.greatest(F.col("place") - F.col("at"), F.lit(0)), last).alias("first_word")).distinct().write.parquet(f"{work}/places")
     length = F.greatest(F.col("n_words") - SHINGLE_WORDS + 1, F.lit(1))
-    windows = windows.join(texts, "row").select("row", "doc_id", "n_words", "first_word", F.slice("shingles", F.col("first_word") + 1, length).alias("held"))
+    (spark.read.parquet(f"{work}/places").join(texts, "row")
+     .select("row", "doc_id", "n_words", "first_word", F.slice("shingles", F.col("first_word") + 1, length).alias("held")).write.parquet(f"{work}/windows"))
+    windows = spark.read.parquet(f"{work}/windows")
 
     key = ["row", "n_words", "first_word"]
     prints = windows.select(*key, F.explode("held").alias("shingle")).groupBy(*key).agg(simhash("shingle").alias("print"))
