@@ -20,12 +20,11 @@ from snapmart.operators import quality
 from snapmart.operators.dedup import keep_latest
 from snapmart.operators.extremes import arg_max, arg_min
 from snapmart.operators.shares import share_of_total
-from snapmart.operators.snapshot import newest_date
 from snapmart.plans import core, history, ingest, jobs, models, summary
 from snapmart.schemas import CAP, RAW_SCHEMA
-from snapmart.sinks.tables import append_history, overwrite_partitions, publish_table, publish_view, read_if_exists
+from snapmart.sinks.tables import append_history, overwrite_partitions, publish_table, publish_view
 from snapmart.sinks.work import new_work_dir
-from snapmart.sources.tables import read_catalog_table, read_day, read_table, table_path
+from snapmart.sources.tables import read_catalog_table, read_day, read_if_exists, read_table, table_path
 
 
 def _raw(spark, d):
@@ -119,18 +118,18 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market caps of the exact 'BTC' and 'ETH' rows on the newest date."""
-    staging = _staging(spark, tables_dir)
-    latest = staging.where(F.col("load_date") == newest_date(staging))
-    return latest.where(F.col("symbol").isin("BTC", "ETH")).select("load_date", "asset_id", "symbol", "market_cap")
+    return models.latest_staging(_history(spark, tables_dir)).where(F.col("symbol").isin("BTC", "ETH")).select("load_date", "asset_id", "symbol", "market_cap")
 
 
 def cross_join_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each date's total market cap paired with every BTC row and every ETH row of that date."""
-    staging = _staging(spark, tables_dir)
-    totals = staging.groupBy("load_date").agg(F.sum("market_cap").cast(CAP).alias("total_market_cap"))
-    btc = staging.where(F.col("symbol") == "BTC").select("load_date", F.col("market_cap").alias("btc_market_cap"))
-    eth = staging.where(F.col("symbol") == "ETH").select("load_date", F.col("market_cap").alias("eth_market_cap"))
-    return totals.join(btc, "load_date").join(eth, "load_date")
+    def caps(symbol: str):
+        return F.collect_list(F.when(F.col("symbol") == symbol, F.col("market_cap")))
+
+    days = _staging(spark, tables_dir).groupBy("load_date").agg(
+        F.sum("market_cap").cast(CAP).alias("total_market_cap"), caps("BTC").alias("btc"), caps("ETH").alias("eth"))
+    with_btc = days.select("load_date", "total_market_cap", F.explode("btc").alias("btc_market_cap"), "eth")
+    return with_btc.select("load_date", "total_market_cap", "btc_market_cap", F.explode("eth").alias("eth_market_cap"))
 
 
 def daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

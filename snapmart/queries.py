@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.plans import checks, core, history, ingest, jobs, models, scheduler_log, summary
+from snapmart.sinks.versions import read_versioned
 from snapmart.sinks.work import new_work_dir
 from snapmart.sources import responses as api
 from snapmart.sources.tables import read_table
 from snapmart.streaming import core as stream_core
 from snapmart.streaming import history as stream_history
 from snapmart.streaming import ingest as stream_ingest
+from snapmart.streaming.runner import table_arrivals
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,44 +308,41 @@ def summary_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     hist = _history(spark, tables_dir)
     path = f"{new_work_dir(spark, 'summary_incremental')}/summary"
     jobs.refresh_summary(hist, hist, path, hist.select(F.max("load_datetime")).scalar())
-    return spark.read.parquet(path).drop("load_month")
+    return read_versioned(spark, path).drop("load_month")
 
 
 def streaming_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current history kept by a stream over the history table; its final state."""
     work = new_work_dir(spark, "streaming_history_upsert")
-    stream_history.stream_history_upsert(spark, tables_dir, f"{work}/current", f"{work}/checkpoint",
-                                         file_glob="asset_history.parquet")
-    return spark.read.parquet(f"{work}/current").drop("load_month")
+    stream_history.stream_history_upsert(spark, table_arrivals(tables_dir, "asset_history"), f"{work}/current", f"{work}/checkpoint")
+    return read_versioned(spark, f"{work}/current").drop("load_month")
 
 
 def streaming_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily summary kept by a stream over the history table; its final state."""
     work = new_work_dir(spark, "streaming_history_summary")
-    stream_history.stream_history_summary(spark, tables_dir, f"{work}/current", f"{work}/summary",
-                                          f"{work}/checkpoint", file_glob="asset_history.parquet")
-    return spark.read.parquet(f"{work}/summary").drop("load_month")
+    stream_history.stream_history_summary(spark, table_arrivals(tables_dir, "asset_history"), f"{work}/current", f"{work}/summary",
+                                          f"{work}/checkpoint")
+    return read_versioned(spark, f"{work}/summary").drop("load_month")
 
 
 def streaming_market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The market overview kept by a stream over the history table; the final published version."""
     work = new_work_dir(spark, "streaming_market_overview")
-    stream_history.stream_market_overview(spark, tables_dir, f"{work}/current", f"{work}/published",
-                                          f"{work}/checkpoint", file_glob="asset_history.parquet")
+    stream_history.stream_market_overview(spark, table_arrivals(tables_dir, "asset_history"), f"{work}/current", f"{work}/published",
+                                          f"{work}/checkpoint")
     return stream_history.published_overview(spark, f"{work}/published")
 
 
 def streaming_raw_to_core(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core kept by a stream over the raw layer; its final state."""
     work = new_work_dir(spark, "streaming_raw_to_core")
-    stream_core.stream_raw_to_core(spark, tables_dir, f"{work}/core", f"{work}/checkpoint",
-                                   file_glob="raw_assets.parquet")
-    return spark.read.parquet(f"{work}/core").select(*models.CORE_COLUMNS)
+    stream_core.stream_raw_to_core(spark, table_arrivals(tables_dir, "raw_assets"), f"{work}/core", f"{work}/checkpoint")
+    return read_versioned(spark, f"{work}/core").select(*models.CORE_COLUMNS)
 
 
 def streaming_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw layer kept by a stream over the attempt log; its final state."""
     work = new_work_dir(spark, "streaming_ingest_responses")
-    stream_ingest.stream_ingest(spark, tables_dir, f"{work}/attempts", f"{work}/raw", f"{work}/checkpoint",
-                                file_glob="api_responses.parquet")
+    stream_ingest.stream_ingest(spark, table_arrivals(tables_dir, "api_responses"), f"{work}/attempts", f"{work}/raw", f"{work}/checkpoint", close=True)
     return stream_ingest.read_raw(spark, f"{work}/raw")

@@ -3,28 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from snapmart.operators.dedup import keep_latest
+from snapmart.sinks.versions import read_versioned, replace_partitions, replace_table
 from snapmart.sinks.work import shared_root
 
 
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-
-
 def replace_day(df: DataFrame, path: str, day: dt.date, by: str = "load_date") -> None:
     """Replace one day's partition with ``df``, also when it has no rows.
 
@@ -84,9 +71,8 @@ def append_to_warehouse(df: DataFrame, table: str, format: str = "parquet", opti
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and cut its lineage.
 
-    Needed before overwriting partitions the rows were read from, and it
-    also means a lost executor recomputes from the checkpoint, not from the
-    whole history.
+    A lost executor then recomputes from the checkpoint, not from the whole
+    history.
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -94,33 +80,30 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def merge_partitions(incoming: DataFrame, path: str, keys: Sequence[str], part_col: str,
                      order=None) -> DataFrame:
-    """Upsert ``incoming`` into the Parquet table at ``path`` by ``keys``.
+    """Upsert ``incoming`` into the versioned table at ``path`` by ``keys``.
 
     Only partitions of ``part_col`` that ``incoming`` touches are read and
-    rewritten. With ``order`` (best first) the best row per key wins among
-    the stored and incoming rows, so a late, older version never replaces a
-    newer one and re-applying the same rows changes nothing; without it an
-    incoming row replaces the stored one. Returns the merged rows of the
-    touched partitions.
+    written anew, and they are replaced at once, so a job that dies midway
+    leaves the stored rows as they were. With ``order`` (best first) the best
+    row per key wins among the stored and incoming rows, so a late, older
+    version never replaces a newer one and re-applying the same rows changes
+    nothing; without it an incoming row replaces the stored one. Returns the
+    merged rows of the touched partitions.
     """
     spark = incoming.sparkSession
     incoming = materialize(incoming)
-    # The partitions one batch touches are few (bounded by the calendar), so
-    # they are listed and used as a static partition filter: only those
-    # partitions of the stored table are read.
-    touched = [r[0] for r in incoming.select(part_col).distinct().collect()]
-    existing = read_if_exists(spark, path)
-    if existing is None:
-        merged = incoming if order is None else keep_latest(incoming, keys, order)
+    # The partitions one batch touches are few (bounded by the calendar).
+    touched = [f"{part_col}={'__HIVE_DEFAULT_PARTITION__' if r[0] is None else r[0]}"
+               for r in incoming.select(part_col).distinct().collect()]
+    stored = read_versioned(spark, path, touched)
+    if order is not None:
+        merged = keep_latest(incoming if stored is None else stored.unionByName(incoming), keys, order)
+    elif stored is not None:
+        merged = stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)
     else:
-        stored = existing.where(F.col(part_col).isin(touched)).select(*incoming.columns)
-        if order is None:
-            merged = stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)
-        else:
-            merged = keep_latest(stored.unionByName(incoming), keys, order)
-    merged = materialize(merged)
-    overwrite_partitions(merged, path, (part_col,), cluster_by=keys if len(touched) > 1 else ())
-    return merged
+        merged = incoming
+    replace_partitions(merged.select(*incoming.columns), path, part_col, touched, keys)
+    return read_versioned(spark, path, touched)
 
 
 def publish_view(df: DataFrame, name: str) -> None:
@@ -128,16 +111,13 @@ def publish_view(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
-def publish_table(df: DataFrame, root: str, name: str) -> str:
-    """Rebuild table ``name`` in full and publish it as a view over the new copy.
+def publish_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Rebuild table ``name`` under ``root`` in full and publish it as a view over the new version.
 
-    The rows go to a new version folder; only after the write succeeded is
-    the view switched to it, so a failed rebuild leaves the previous version
-    published. Returns the folder written.
+    Readers move to the new version only after it was written, so a failed
+    rebuild leaves the previous one published. Any later session finds it
+    with ``read_versioned``. Returns the published rows.
     """
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    path = f"{root.rstrip('/')}/{name}/v={version}"
-    df.write.mode("errorifexists").parquet(path)
-    spark = df.sparkSession
-    spark.read.parquet(path).createOrReplaceTempView(name)
-    return path
+    published = replace_table(df, f"{root.rstrip('/')}/{name}")
+    publish_view(published, name)
+    return published

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from snapmart.plans.core import cast_raw_assets, core_order, is_valid
 from snapmart.schemas import CORE_KEY, RAW_SCHEMA
 from snapmart.sinks.tables import merge_partitions
-from snapmart.streaming.runner import read_arrivals, run_batches
+from snapmart.streaming.runner import BATCH_BYTES, read_arrivals, run_batches
 
 
 def merge_raw_batch(batch: DataFrame, core_path: str) -> DataFrame:
@@ -27,11 +27,10 @@ def merge_raw_batch(batch: DataFrame, core_path: str) -> DataFrame:
 
 
 def stream_raw_to_core(spark: SparkSession, source: str, core_path: str, checkpoint: str,
-                       max_files_per_trigger: int = 1,
-                file_glob: str | None = None):
+                       batch_bytes: int = BATCH_BYTES):
     """Keep core current from raw rows arriving under ``source``."""
     def process(batch: DataFrame, batch_id: int) -> None:
         merge_raw_batch(batch, core_path)
 
-    return run_batches(read_arrivals(spark, source, RAW_SCHEMA, max_files_per_trigger, file_glob), process,
+    return run_batches(read_arrivals(spark, source, RAW_SCHEMA, batch_bytes), process,
                        checkpoint, "raw_to_core")

@@ -11,20 +11,29 @@ Each micro-batch writes only partitions named by its own batch id (dynamic
 partition overwrite), so a batch replayed after a failure or a restart
 rewrites the same files: rows are never lost or doubled. When the input is
 complete, ``close_log`` decides what is left (a missing attempt then counts
-as a failure, as in the batch ingest).
+as a failure, as in the batch ingest). Those rows are a table of their own:
+if attempts arrive after all, it is emptied first and the requests are
+decided anew, so none is in the raw layer twice.
+
+The raw layer is the rows of ``decided/`` and ``closing/`` together (``read_raw``).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapmart.operators.dedup import keep_latest
 from snapmart.plans.ingest import RAW_COLUMNS, raw_rows_of
-from snapmart.sinks.tables import overwrite_partitions, read_if_exists
+from snapmart.schemas import RAW_SCHEMA
+from snapmart.sinks.tables import overwrite_partitions
+from snapmart.sinks.versions import commit, newest_commit, read_versioned, replace_table
 from snapmart.sources.responses import attempt_outcomes, decide_requests
-from snapmart.streaming.runner import read_arrivals, run_batches
+from snapmart.sources.tables import read_if_exists
+from snapmart.streaming.runner import BATCH_BYTES, read_arrivals, run_batches
 
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("response_id", T.LongType()),
@@ -39,9 +48,6 @@ RESPONSE_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-# Partition value of rows emitted when the log is closed.
-CLOSING_BATCH = -1
-
 
 def _first_arrivals(log: DataFrame) -> DataFrame:
     """Each attempt once, as of the batch it first arrived in."""
@@ -51,6 +57,9 @@ def _first_arrivals(log: DataFrame) -> DataFrame:
 def ingest_batch(batch: DataFrame, batch_id: int, log_path: str, raw_path: str, zone: str = "+03:00") -> None:
     """Log one micro-batch of attempts and emit the requests it decides."""
     spark = batch.sparkSession
+    closing = newest_commit(spark, f"{raw_path}/closing")
+    if closing is not None and closing["versions"]:
+        commit(spark, f"{raw_path}/closing", RAW_SCHEMA, {})
     arrivals = attempt_outcomes(batch).withColumn("arrival", F.lit(batch_id).cast("long"))
     overwrite_partitions(arrivals, log_path, ("load_date", "arrival"))
     touched = batch.select("request_id", "load_date").distinct()
@@ -65,15 +74,15 @@ def ingest_batch(batch: DataFrame, batch_id: int, log_path: str, raw_path: str,
     before = decide_requests(attempts.where(F.col("arrival") < batch_id), final=False)
     newly = now.join(before.select("request_id"), "request_id", "left_anti")
     rows = raw_rows_of(newly, attempts, zone).withColumn("ingest_batch", F.lit(batch_id).cast("long"))
-    overwrite_partitions(rows, raw_path, ("load_date", "ingest_batch"))
+    overwrite_partitions(rows, f"{raw_path}/decided", ("load_date", "ingest_batch"))
 
 
 def close_log(spark: SparkSession, log_path: str, raw_path: str, zone: str = "+03:00") -> None:
     """Decide the requests still open once the input is complete.
 
     A request whose earlier attempt never arrived is decided by the batch
-    rules (the missing attempt is a failure). Rerunning it rewrites the same
-    partition.
+    rules (the missing attempt is a failure). Their rows replace those of an
+    earlier closing in full.
     """
     log = read_if_exists(spark, log_path)
     if log is None:
@@ -81,17 +90,19 @@ def close_log(spark: SparkSession, log_path: str, raw_path: str, zone: str = "+0
     attempts = _first_arrivals(log)
     open_requests = decide_requests(attempts, final=True).join(
         decide_requests(attempts, final=False).select("request_id"), "request_id", "left_anti")
-    rows = raw_rows_of(open_requests, attempts, zone).withColumn("ingest_batch", F.lit(CLOSING_BATCH).cast("long"))
-    overwrite_partitions(rows, raw_path, ("load_date", "ingest_batch"))
+    replace_table(raw_rows_of(open_requests, attempts, zone), f"{raw_path}/closing")
 
 
 def stream_ingest(spark: SparkSession, source: str, log_path: str, raw_path: str, checkpoint: str,
-                  max_files_per_trigger: int = 1, file_glob: str | None = None, close: bool = True):
-    """Ingest attempts arriving under ``source`` into the raw layer, exactly once."""
+                  batch_bytes: int = BATCH_BYTES, close: bool = False):
+    """Ingest attempts arriving under ``source`` into the raw layer, exactly once.
+
+    With ``close`` the input is taken to be complete afterwards.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, log_path, raw_path)
 
-    query = run_batches(read_arrivals(spark, source, RESPONSE_SCHEMA, max_files_per_trigger, file_glob), process,
+    query = run_batches(read_arrivals(spark, source, RESPONSE_SCHEMA, batch_bytes), process,
                         checkpoint, "ingest_responses")
     if close:
         close_log(spark, log_path, raw_path)
@@ -100,4 +111,7 @@ def stream_ingest(spark: SparkSession, source: str, log_path: str, raw_path: str
 
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     """The raw layer the stream wrote, in the raw layer's columns."""
-    return spark.read.parquet(raw_path).select(*RAW_COLUMNS)
+    decided = read_if_exists(spark, f"{raw_path}/decided", RAW_SCHEMA)
+    closing = read_versioned(spark, f"{raw_path}/closing")
+    parts = [part.select(*RAW_COLUMNS) for part in (decided, closing) if part is not None]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], RAW_SCHEMA))

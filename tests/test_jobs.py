@@ -12,7 +12,9 @@ from fixture import raw_fixture
 from oracle import normalized
 from snapmart import queries
 from snapmart.plans import checks, core, jobs, models, summary
+from snapmart.schemas import CORE_SCHEMA
 from snapmart.sinks.tables import overwrite_partitions, publish_table
+from snapmart.sinks.versions import read_versioned
 from snapmart.sources.tables import read_day
 
 LOADED_AT = dt.datetime(2026, 2, 17, 9, 0, tzinfo=dt.timezone.utc)
@@ -58,7 +60,7 @@ def test_history_load_and_summary_refresh(spark, scratch_dir):
     hist = jobs.read_history(spark, scratch_dir)
     assert hist.count() == 18  # the second load of 2026-02-16 appended a new version
     assert models.current_history(hist).count() == 10
-    got = spark.read.parquet(f"{scratch_dir}/summary").drop("load_month", "load_datetime")
+    got = read_versioned(spark, f"{scratch_dir}/summary").drop("load_month", "load_datetime")
     want = summary.daily_figures(models.current_history(hist))
     assert normalized(got.collect()) == normalized(want.collect())
 
@@ -73,7 +75,7 @@ def test_incremental_summary_equals_full_recomputation(spark, scratch_dir):
         incoming = hist.where(F.col("batch_id").isin(group))
         jobs.refresh_summary(seen, incoming, path, LOADED_AT + dt.timedelta(minutes=n))
     jobs.refresh_summary(hist, hist.where(F.col("batch_id").isin(groups[-1])), path, LOADED_AT)
-    got = spark.read.parquet(path).drop("load_month", "load_datetime")
+    got = read_versioned(spark, path).drop("load_month", "load_datetime")
     want = summary.daily_figures(models.current_history(hist))
     assert normalized(got.collect()) == normalized(want.collect())
 
@@ -102,11 +104,15 @@ def test_daily_refresh_reports_every_enabled_rule(spark):
 
 
 def test_failing_checks_fail_the_job_after_the_report(spark):
-    report = queries.check_suite(spark, tables("odd")).collect()
-    failed = [r for r in report if not r["passed"]]
-    if failed:
-        with pytest.raises(checks.ChecksFailed):
-            checks.enforce(report)
+    # Made up for the test: a rule no rank can pass.
+    rules = spark.read.parquet(f"{tables('sf0.001')}/quality_rules.parquet")
+    impossible = rules.where("enabled and model = 'staging_assets' and check_kind = 'accepted_range'").limit(1).withColumns(
+        {"column_names": F.array(F.lit("market_rank")), "min_value": F.lit(1e9), "max_value": F.lit(None).cast("double")})
+    staging = queries.staging_assets(spark, tables("sf0.001"))
+    report = checks.check_suite({"staging_assets": staging}, impossible).collect()
+    assert [(r["failures"], r["passed"]) for r in report] == [(staging.count(), False)]
+    with pytest.raises(checks.ChecksFailed):
+        checks.enforce(report)
 
 
 def test_backfill_rebuilds_every_day(spark):
@@ -161,7 +167,7 @@ def test_applying_history_batches_in_any_order(spark, scratch_dir):
     path = f"{scratch_dir}/current"
     for group in (batches[1::3], batches[0::3], batches[2::3], batches[0::3]):
         jobs.apply_history_batch(hist.where(F.col("batch_id").isin(group)), path)
-    got = spark.read.parquet(path).drop("load_month")
+    got = read_versioned(spark, path).drop("load_month")
     assert normalized(got.collect()) == normalized(models.current_history(hist).collect())
 
 
@@ -187,9 +193,9 @@ def test_two_daily_runs_keep_current_history_and_summary(spark, scratch_dir):
                                     base_history=base, enforce=False)
         assert report.count() == rules.where("enabled").count()
     everything = jobs.read_history(spark, scratch_dir, base)
-    current = spark.read.parquet(f"{scratch_dir}/current").drop("load_month")
+    current = read_versioned(spark, f"{scratch_dir}/current").drop("load_month")
     assert normalized(current.collect()) == normalized(models.current_history(everything).collect())
-    got = spark.read.parquet(f"{scratch_dir}/summary").drop("load_month", "load_datetime")
+    got = read_versioned(spark, f"{scratch_dir}/summary").drop("load_month", "load_datetime")
     touched = spark.read.parquet(f"{scratch_dir}/history").select("load_date").distinct()
     want = summary.daily_figures(models.current_history(everything)).join(touched, "load_date", "left_semi")
     assert normalized(got.collect()) == normalized(want.collect())
@@ -213,3 +219,47 @@ def test_refine_day_writes_its_audit_counts(spark, scratch_dir):
     counts = jobs.refine_day(spark, scratch_dir, "2026-02-16").collect()
     assert [(r["rows_read"], r["rows_valid"], r["rows_kept"]) for r in counts] == [(13, 9, 8)]
     assert spark.read.parquet(f"{scratch_dir}/audit").count() == 1
+
+
+def _responses(spark, bodies):
+    """Made up for the test: one successful attempt a day, with the given body."""
+    from snapmart.streaming.ingest import RESPONSE_SCHEMA
+
+    rows = [(i, i, 1, dt.datetime.combine(day, dt.time(6)), day, "/assets", 200, None, 5, body)
+            for i, (day, body) in enumerate(bodies.items(), 1)]
+    return spark.createDataFrame(rows, RESPONSE_SCHEMA)
+
+
+def _body(price):
+    return ('{"timestamp": 1, "data": [{"id": "bitcoin", "symbol": "BTC", "name": "Bitcoin", "rank": "1", '
+            f'"priceUsd": "{price}", "marketCapUsd": "600", "changePercent24Hr": "1"}}]}}')
+
+
+DAYS = [dt.date(2026, 2, d) for d in (1, 2, 3)]
+
+
+def test_a_first_run_without_a_snapshot_reports_its_checks(spark, scratch_dir):
+    rules = spark.read.parquet(f"{tables('sf0.001')}/quality_rules.parquet")
+    report = jobs.daily_refresh(spark, _responses(spark, {DAYS[0]: "busy"}), rules, scratch_dir, DAYS[0], LOADED_AT, enforce=False)
+    assert report.count() == rules.where("enabled").count()
+    assert read_versioned(spark, f"{scratch_dir}/current").count() == 0
+
+
+def test_a_repaired_day_keeps_no_failures_or_rejects(spark, scratch_dir):
+    for body, failed, rejected, kept in (("busy", 1, 0, 0), (_body("n/a"), 0, 1, 0), (_body("5"), 0, 0, 1)):
+        assert jobs.ingest_day(_responses(spark, {DAYS[0]: body}), scratch_dir, DAYS[0]).count() == failed
+        jobs.refine_day(spark, scratch_dir, DAYS[0])
+        assert spark.read.parquet(f"{scratch_dir}/rejects").count() == rejected
+        assert read_day(spark, f"{scratch_dir}/core", DAYS[0], schema=CORE_SCHEMA).count() == kept
+
+
+def test_models_after_a_backfill_and_a_daily_run_hold_every_day_in_any_session(spark, scratch_dir):
+    rules = spark.read.parquet(f"{tables('sf0.001')}/quality_rules.parquet")
+    responses = _responses(spark, {day: _body(5 + i) for i, day in enumerate(DAYS)})
+    jobs.backfill(spark, responses, scratch_dir, LOADED_AT, DAYS[:2])
+    jobs.daily_refresh(spark, responses, rules, scratch_dir, DAYS[2], LOADED_AT + dt.timedelta(days=1), enforce=False)
+    later = spark.newSession()
+    jobs.open_models(later, scratch_dir)
+    for name in ("staging_assets", "enriched_assets", "top_assets", "daily_summary"):
+        assert sorted(r[0] for r in later.table(name).select("load_date").collect()) == DAYS, name
+    assert later.table("market_overview").count() == 0  # there is no ETH row

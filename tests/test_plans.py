@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from table_sets import tables
 from snapmart import queries
+from snapmart.plans import building_blocks
 from snapmart.sources.tables import read_day
 
 
@@ -40,7 +43,15 @@ def test_no_query_moves_all_rows_to_one_task(spark):
 
 def test_overview_reads_only_the_newest_day(spark):
     plan = _plan(queries.mart_market_overview(spark, tables("sf0.001")))
-    assert "PushedFilters: [IsNotNull(load_date), EqualTo(load_date" in plan or "Subquery" in plan
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "market_cap" in line]
+    assert scans
+    for scan in scans:
+        assert re.search(r"DataFilters: \[.*load_date#\d+L? = (Scalar)?[Ss]ubquery", scan), scan
+
+
+def test_benchmark_reports_resolve_history_once(spark):
+    for query in (building_blocks.filter_symbol, building_blocks.cross_join_benchmarks):
+        assert _plan(query(spark, tables("sf0.001"))).count("row_number(), 1, Final") == 1, query.__name__
 
 
 def test_python_runs_only_for_response_bodies(spark):

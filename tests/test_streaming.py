@@ -7,6 +7,7 @@ files, stops, lands the rest and restarts from the same checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -16,6 +17,7 @@ from table_sets import tables
 from oracle import normalized
 from snapmart import queries
 from snapmart.plans import core, models, summary
+from snapmart.sinks.versions import read_versioned
 from snapmart.streaming import core as stream_core
 from snapmart.streaming import history as stream_history
 from snapmart.streaming import ingest as stream_ingest
@@ -53,23 +55,23 @@ def test_history_upsert_and_summary(spark, scratch_dir):
     land = f"{scratch_dir}/landing"
     rest = _arrive(spark, "asset_history", land)
     stream_history.stream_history_summary(spark, land, f"{scratch_dir}/current", f"{scratch_dir}/summary",
-                                          f"{scratch_dir}/cp")
+                                          f"{scratch_dir}/cp", batch_bytes=1)
     rest()
     stream_history.stream_history_summary(spark, land, f"{scratch_dir}/current", f"{scratch_dir}/summary",
-                                          f"{scratch_dir}/cp")
+                                          f"{scratch_dir}/cp", batch_bytes=1)
     hist = spark.read.parquet(f"{tables('odd')}/asset_history.parquet")
-    current = spark.read.parquet(f"{scratch_dir}/current").drop("load_month")
+    current = read_versioned(spark, f"{scratch_dir}/current").drop("load_month")
     _same(current, models.current_history(hist))
-    got = spark.read.parquet(f"{scratch_dir}/summary").drop("load_month", "load_datetime")
+    got = read_versioned(spark, f"{scratch_dir}/summary").drop("load_month", "load_datetime")
     _same(got, summary.daily_figures(models.current_history(hist)))
 
 
 def test_market_overview_stream(spark, scratch_dir):
     land = f"{scratch_dir}/landing"
     rest = _arrive(spark, "asset_history", land)
-    stream_history.stream_market_overview(spark, land, f"{scratch_dir}/current", f"{scratch_dir}/pub", f"{scratch_dir}/cp")
+    stream_history.stream_market_overview(spark, land, f"{scratch_dir}/current", f"{scratch_dir}/pub", f"{scratch_dir}/cp", batch_bytes=1)
     rest()
-    stream_history.stream_market_overview(spark, land, f"{scratch_dir}/current", f"{scratch_dir}/pub", f"{scratch_dir}/cp")
+    stream_history.stream_market_overview(spark, land, f"{scratch_dir}/current", f"{scratch_dir}/pub", f"{scratch_dir}/cp", batch_bytes=1)
     hist = spark.read.parquet(f"{tables('odd')}/asset_history.parquet")
     _same(stream_history.published_overview(spark, f"{scratch_dir}/pub"), models.market_overview(hist))
 
@@ -77,11 +79,11 @@ def test_market_overview_stream(spark, scratch_dir):
 def test_raw_to_core_stream(spark, scratch_dir):
     land = f"{scratch_dir}/landing"
     rest = _arrive(spark, "raw_assets", land)
-    stream_core.stream_raw_to_core(spark, land, f"{scratch_dir}/core", f"{scratch_dir}/cp")
+    stream_core.stream_raw_to_core(spark, land, f"{scratch_dir}/core", f"{scratch_dir}/cp", batch_bytes=1)
     rest()
-    stream_core.stream_raw_to_core(spark, land, f"{scratch_dir}/core", f"{scratch_dir}/cp", max_files_per_trigger=2)
+    stream_core.stream_raw_to_core(spark, land, f"{scratch_dir}/core", f"{scratch_dir}/cp", batch_bytes=1)
     raw = spark.read.parquet(f"{tables('odd')}/raw_assets.parquet")
-    got = spark.read.parquet(f"{scratch_dir}/core").select(*core.CORE_COLUMNS)
+    got = read_versioned(spark, f"{scratch_dir}/core").select(*core.CORE_COLUMNS)
     _same(got, core.build_core(raw))
 
 
@@ -91,10 +93,10 @@ def test_ingest_stream_is_exactly_once(spark, scratch_dir, sf):
     df = spark.read.parquet(f"{tables(sf)}/api_responses.parquet")
     first, second = df.randomSplit([0.5, 0.5], seed=3)
     _land(first, land, 0, 2)
-    stream_ingest.stream_ingest(spark, land, f"{scratch_dir}/log", f"{scratch_dir}/raw", f"{scratch_dir}/cp", close=False)
+    stream_ingest.stream_ingest(spark, land, f"{scratch_dir}/log", f"{scratch_dir}/raw", f"{scratch_dir}/cp", batch_bytes=1)
     _land(second, land, 10, 2)
     _land(df.sample(fraction=0.3, seed=1), land, 20, 1)
-    stream_ingest.stream_ingest(spark, land, f"{scratch_dir}/log", f"{scratch_dir}/raw", f"{scratch_dir}/cp")
+    stream_ingest.stream_ingest(spark, land, f"{scratch_dir}/log", f"{scratch_dir}/raw", f"{scratch_dir}/cp", close=True)
     _same(stream_ingest.read_raw(spark, f"{scratch_dir}/raw"), queries.ingest_raw_snapshots(spark, tables(sf)))
 
 
@@ -123,9 +125,9 @@ def test_crash_after_write_replays_the_batch_without_doubling(spark, scratch_dir
             raise RuntimeError("made up for the test: the driver dies after writing batch 1")
 
     with pytest.raises(Exception):
-        run_batches(read_arrivals(spark, land, HISTORY_SCHEMA), crash_on_second, cp)
+        run_batches(read_arrivals(spark, land, HISTORY_SCHEMA, 1), crash_on_second, cp)
     stream_history.stream_history_upsert(spark, land, current, cp)
-    _same(spark.read.parquet(current).drop("load_month"), models.current_history(hist))
+    _same(read_versioned(spark, current).drop("load_month"), models.current_history(hist))
 
 
 def test_ingest_crash_after_write_does_not_double_rows(spark, scratch_dir):
@@ -142,8 +144,8 @@ def test_ingest_crash_after_write_does_not_double_rows(spark, scratch_dir):
             raise RuntimeError("made up for the test: the driver dies after writing batch 1")
 
     with pytest.raises(Exception):
-        run_batches(read_arrivals(spark, land, stream_ingest.RESPONSE_SCHEMA), crash_on_second, cp)
-    stream_ingest.stream_ingest(spark, land, log, raw, cp)
+        run_batches(read_arrivals(spark, land, stream_ingest.RESPONSE_SCHEMA, 1), crash_on_second, cp)
+    stream_ingest.stream_ingest(spark, land, log, raw, cp, close=True)
     _same(stream_ingest.read_raw(spark, raw), queries.ingest_raw_snapshots(spark, tables("odd")))
 
 
@@ -152,10 +154,62 @@ def test_overview_stream_publishes_an_empty_overview(spark, scratch_dir):
     hist = spark.read.parquet(f"{tables('odd')}/asset_history.parquet")
     newest = hist.select(F.max("load_date")).first()[0]
     _land(hist, land, 0, 2)
-    stream_history.stream_market_overview(spark, land, f"{scratch_dir}/current", f"{scratch_dir}/pub", f"{scratch_dir}/cp")
+    stream_history.stream_market_overview(spark, land, f"{scratch_dir}/current", f"{scratch_dir}/pub", f"{scratch_dir}/cp", batch_bytes=1)
     # Made up for the test: a later day on which no asset carries the symbol ETH.
     later = hist.where((F.col("load_date") == newest) & (F.col("symbol") != "ETH")) \
         .withColumn("load_date", F.date_add("load_date", 1))
     _land(later, land, 10, 1)
-    stream_history.stream_market_overview(spark, land, f"{scratch_dir}/current", f"{scratch_dir}/pub", f"{scratch_dir}/cp")
+    stream_history.stream_market_overview(spark, land, f"{scratch_dir}/current", f"{scratch_dir}/pub", f"{scratch_dir}/cp", batch_bytes=1)
     assert stream_history.published_overview(spark, f"{scratch_dir}/pub").count() == 0
+
+
+def _attempt(spark, number, succeeded):
+    """Made up for the test: an attempt of one request for one asset, named after the attempt."""
+    body = f'{{"timestamp": 1, "data": [{{"id": "asset{number}", "priceUsd": "1"}}]}}'
+    row = (number, 7, number, dt.datetime(2026, 2, 1, 5, number), dt.date(2026, 2, 1), "/assets",
+           200 if succeeded else 503, None, 10, body if succeeded else "busy")
+    return spark.createDataFrame([row], stream_ingest.RESPONSE_SCHEMA)
+
+
+@pytest.mark.parametrize("close", [False, True])
+@pytest.mark.parametrize("first_succeeded", [False, True])
+def test_an_earlier_attempt_arriving_after_a_restart_does_not_double_the_request(spark, scratch_dir, close, first_succeeded):
+    land, raw = f"{scratch_dir}/landing", f"{scratch_dir}/raw"
+    for i, attempt in enumerate([_attempt(spark, 2, True), _attempt(spark, 1, first_succeeded)]):
+        _land(attempt, land, i, 1)
+        stream_ingest.stream_ingest(spark, land, f"{scratch_dir}/log", raw, f"{scratch_dir}/cp", close=close)
+        if i == 0:
+            assert stream_ingest.read_raw(spark, raw).count() == int(close)
+    assert [r["id"] for r in stream_ingest.read_raw(spark, raw).collect()] == ["asset1" if first_succeeded else "asset2"]
+
+
+def test_a_merge_that_dies_before_its_commit_keeps_the_stored_rows(spark, scratch_dir, monkeypatch):
+    from snapmart.sinks import versions
+
+    hist = spark.read.parquet(f"{tables('odd')}/asset_history.parquet")
+    first, second = hist.randomSplit([0.5, 0.5], seed=4)
+    current = f"{scratch_dir}/current"
+    stream_history.merge_history_batch(first, current)
+
+    def die(*_):
+        raise RuntimeError("made up for the test: the driver dies with the new files written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(versions, "commit", die)
+        with pytest.raises(RuntimeError):
+            stream_history.merge_history_batch(second, current)
+    _same(read_versioned(spark, current).drop("load_month"), models.current_history(first))
+    stream_history.merge_history_batch(second, current)
+    _same(read_versioned(spark, current).drop("load_month"), models.current_history(hist))
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
+    t = tables("odd")
+    for name in ("asset_history", "raw_assets", "api_responses"):
+        spark.read.parquet(f"{t}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    _same(queries.streaming_history_upsert(spark, scratch_dir), queries.upsert_latest_version(spark, t))
+    _same(queries.streaming_raw_to_core(spark, scratch_dir), queries.build_core(spark, t))
+    _same(queries.streaming_market_overview(spark, scratch_dir), queries.mart_market_overview(spark, t))
+    _same(queries.streaming_ingest_responses(spark, scratch_dir), queries.ingest_raw_snapshots(spark, t))
+    _same(queries.streaming_history_summary(spark, scratch_dir).drop("load_datetime"),
+          queries.mart_daily_summary(spark, t).drop("load_datetime"))
