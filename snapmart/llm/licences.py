@@ -1,10 +1,10 @@
 """Licence notices by sentence rules.
 
-Every sentence of a text is normalised (case, signs and spacing folded) and
-looked up among known licence sentences; the identifiers found, in text
-order, are matched against rules, each an ordered run of identifiers that
-stands for a licence. A full licence text and a one-line notice are thus told
-by the same rules, whatever their line breaks or punctuation.
+Known licence sentences are found in a text whatever their case, signs,
+spacing, line breaks and comment signs; their identifiers, in text order, are
+matched against rules, each an ordered run of identifiers that stands for a
+licence. A full licence text and a one-line notice are thus told by the same
+rules.
 
 Rules: NULL or empty texts match nothing; repeated notices are reported at
 each place; repeated documents are kept; extra columns are dropped.
@@ -12,6 +12,8 @@ each place; repeated documents are kept; extra columns are dropped.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,13 +61,29 @@ RULES = [
     ("CC0-1.0", ["cc0-work"]),
 ]
 
-#: A sentence ends at a line end, or behind a stop, colon or similar before white space.
-SENTENCE_END = r"(?<=[.!?:])\s+|\n+"
+#: A character between words, and one that does not end the line.
+SIGN, SIGN_IN_LINE = r"[^\p{L}\p{N}]", r"[^\p{L}\p{N}\n]"
+#: What ends a sentence, besides a line end at either border of a known one.
+STOP = r"[.!?:]\s"
 
 
 def normal_sentence(sentence: Column) -> Column:
     """Letters and digits in lower case, everything between them as one blank."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(sentence), f"{SIGN}+", " "))
+
+
+def sentence_pattern(sentence: str) -> str:
+    """Expression for a sentence wherever its lines break.
+
+    Between two words there may be one line end with comment signs around it,
+    but neither a blank line nor a stop that the sentence itself does not have.
+    A sentence given without a stop at its end may go on.
+    """
+    *words, rest = re.findall(r"[^\W_]+|[\W_]+", sentence.strip() + " ")
+    gap = f"(?={SIGN}){SIGN_IN_LINE}*+(?:\\n{SIGN_IN_LINE}*+)?+"
+    unstopped = f"(?!{SIGN_IN_LINE}*?{STOP})"
+    pattern = "".join(w if w.isalnum() else gap if re.search(STOP, w) else unstopped + gap for w in words)
+    return pattern + (f"(?={SIGN_IN_LINE}*(?:\\n|\\z|(?<=[.!?:])\\s))" if re.search(STOP, rest) else f"(?={SIGN}|\\z)")
 
 
 def scan_licences(documents: DataFrame, sentences: dict[str, str] = SENTENCES,
@@ -77,15 +95,15 @@ def scan_licences(documents: DataFrame, sentences: dict[str, str] = SENTENCES,
     every place, where the longest rule wins over rules that begin it, and
     ``licences`` the distinct licences by name.
     """
-    letters = r"[^\p{L}\p{N}]+"
     spark = documents.sparkSession
     known = spark.range(1).select(F.map_from_arrays(
         F.array(*[normal_sentence(F.lit(s)) for s in sentences.values()]), F.array(*[F.lit(i) for i in sentences])).alias("m")).first()["m"]
-    starts = "|".join(sorted({s.split(" ", 1)[0] for s in known}))
     by_text = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    # Only a sentence that begins with the first word of a known one is normalised.
-    likely = F.filter(F.split(F.coalesce("text", F.lit("")), SENTENCE_END), lambda s: s.rlike(f"(?i)^{letters.replace('+', '*')}(?:{starts})\\b"))
-    found = documents.select("doc_id", F.filter(F.transform(likely, lambda s: by_text[normal_sentence(s)]), lambda i: i.isNotNull()).alias("sentence_ids"))
+    # A sentence begins the text or follows signs that hold a stop or line end; each run of signs is tried once, from its first.
+    begin = f"(?:^|(?<=[\\p{{L}}\\p{{N}}])(?={SIGN}*?(?:\\n|{STOP}))){SIGN}*+"
+    any_known = "|".join(sentence_pattern(s) for s in sorted(sentences.values(), key=len, reverse=True))
+    said = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?iu){begin}({any_known})"), F.lit(1))
+    found = documents.select("doc_id", F.transform(said, lambda s: by_text[normal_sentence(s)]).alias("sentence_ids"))
     places = F.when(F.size("sentence_ids") > 0, F.sequence(F.lit(1), F.size("sentence_ids"))).otherwise(F.array().cast("array<int>"))
 
     def licence_at(place: Column) -> Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -169,3 +170,24 @@ def test_licence_rules(spark):
     texts = [*ODD, f"Hello there.\n{mit}", "licensed under the APACHE license, version 2.0", licences.SENTENCES["mit-notice"]]
     found = {r.doc_id: r.licences for r in licences.scan_licences(frame(spark, texts)).collect()}
     assert [found[i] for i in range(len(texts))] == [[]] * len(ODD) + [["MIT"], ["Apache-2.0"], []]
+
+
+@pytest.mark.parametrize("comment", ["", "# ", " * ", "// "])
+def test_licence_rules_on_wrapped_text(spark, comment):
+    def wrapped(paragraphs, width):
+        lines = "\n\n".join(textwrap.fill(p, width) for p in paragraphs)
+        return textwrap.indent(lines, comment, lambda line: True)
+
+    texts = [f"{comment}Copyright by the authors\n{wrapped([licences.SENTENCES[i] for i in ids], width)}\n{comment}Other text"
+             for width in (30, 78) for _, ids in licences.RULES]
+    cut = "Licensed under the\n\nMIT License."
+    found = {r.doc_id: r for r in licences.scan_licences(frame(spark, [*texts, cut])).collect()}
+    assert [(found[i].licences, found[i].sentence_ids) for i in range(len(texts))] == [([name], ids) for name, ids in licences.RULES] * 2
+    assert found[len(texts)].licences == []
+
+
+def test_licence_header_in_one_paragraph(spark):
+    header = " ".join([licences.SENTENCES["apache2-header"], licences.SENTENCES["apache2-copy"], "http://www.apache.org/licenses/LICENSE-2.0"])
+    texts = [header, textwrap.fill(header, 78), "Not licensed under the MIT License.", "Licensed under the MIT License or another."]
+    found = {r.doc_id: r.licences for r in licences.scan_licences(frame(spark, texts)).collect()}
+    assert found == {0: ["Apache-2.0"], 1: ["Apache-2.0"], 2: [], 3: []}
