@@ -15,6 +15,7 @@ first; an empty table gives an empty file set. Extra columns are not written.
 
 from __future__ import annotations
 
+import re
 import string
 import zlib
 from collections.abc import Iterator
@@ -52,7 +53,8 @@ class WordEncoder:
 
     Only for tokenizers that fold case, drop white space, split letters from
     signs and close words with ``</w>``: a text's ids are then the ids of its
-    white-space-separated words in order.
+    white-space-separated words in order. Texts for which that does not hold,
+    ``unsplittable``, are encoded whole and not remembered.
     """
 
     def __init__(self, tokenizer_file: str, separator: str = "<|endoftext|>"):
@@ -61,6 +63,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.separator = separator
         self.separator_id = self.tokenizer.token_to_id(separator)
+        # Arrow splits at U+001C to U+001F, which have ids of their own; lower case would turn other text into special tokens.
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unsplittable = "(?i)" + "|".join([r"[\x1c-\x1f]", *special])
         self.closes_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.closes_word[[i for w, i in self.tokenizer.get_vocab().items() if w.endswith("</w>")]] = True
         self.clear()
@@ -126,7 +131,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts laid end to end, each closed by ``end_id``, and the texts' offsets."""
-        split = pc.utf8_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        texts = pc.fill_null(texts, "")
+        unsplittable = pc.match_substring_regex(texts, self.unsplittable)
+        split = pc.utf8_split_whitespace(pc.ascii_lower(pc.if_else(unsplittable, "", texts)))
         per_text = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
@@ -138,6 +145,12 @@ class WordEncoder:
         place = np.fromiter((self.places[w] for w in words), np.int64, len(words))[coded.indices.to_numpy()]
         ids, ends = self._ids_of(place)
         ends = ends[np.cumsum(per_text)]
+        if len(rows := np.flatnonzero(unsplittable.to_numpy(zero_copy_only=False))):
+            whole = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts.take(pa.array(rows)).to_pylist(), add_special_tokens=False)]
+            lengths = np.zeros(len(ends), np.int64)
+            lengths[rows] = [len(x) for x in whole]
+            ids = np.insert(ids, np.repeat(ends, lengths), np.concatenate(whole))
+            ends = ends + np.cumsum(lengths)
         return np.insert(ids, ends, end_id), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
 
     def _ids_of(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -70,7 +70,8 @@ def test_tokens_equal_the_tokenizer(spark, scratch_dir):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [*ODD, "It's 12 o'clock, we'll go!", "a <|endoftext|> b", "<|endoftext|>x", "Tab\tand\nline  ends."]
+    texts = [*ODD, "It's 12 o'clock, we'll go!", "a <|endoftext|> b", "<|endoftext|>x", "Tab\tand\nline  ends.",
+             "a\x1cb", "Two \x1d\x1e signs\x1f", "A <|ENDOFTEXT|> b", "a", "x<|StartOfText|>", "No\x85break\u2028here"]
     tokens.write_tokens(frame(spark, texts), f"{scratch_dir}/t", path)
     rows = tokens.read_tokens(spark, f"{scratch_dir}/t").orderBy("start").collect()
     tokenizer, start = Tokenizer.from_file(path), 0
