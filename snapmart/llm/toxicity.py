@@ -2,7 +2,9 @@
 
 1. Token log-odds between toxic and clean labelled documents, with a Dirichlet
    prior in proportion to the tokens' counts over the whole corpus. Tokens are
-   words and word stems, so the many forms of one slur count together.
+   words and word stems, so the many forms of one slur count together. Which
+   log-odds count is judged on the labelled documents alone, so a slur may be
+   rare in the corpus.
 2. Every word scores the greatest significant log-odds of its tokens, less a
    small cost, so ordinary text runs downhill. One linear scan finds all maximal
    segments: passages no extension or cut can better.
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +38,9 @@ STEMS = (5, 7)
 LEAST_COUNT = 3
 #: Words of prior weight, spread over the tokens like the corpus.
 PRIOR_WORDS = 10_000.0
-#: Standard deviations from which log-odds count.
+#: Least prior weight of a token, so that one never seen in clean text has finite odds.
+LEAST_PRIOR = 0.5
+#: Standard deviations from which log-odds count, as the root of a likelihood ratio.
 SIGNIFICANT = 4.0
 #: Least cost of every word of a passage.
 WORD_COST = 0.15
@@ -116,8 +121,18 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 def _toxic_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch["text"]):
-            tokens, counts = np.unique(_tokens(block)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts)], names=["token", "n"])
+            tokens, first = _tokens(block)
+            by_text = [np.unique(tokens[:, a:b], return_counts=True) for a, b in pairwise(first)]
+            tokens, place, texts = np.unique(np.concatenate([t for t, _ in by_text]), return_inverse=True, return_counts=True)
+            counts = np.bincount(place, np.concatenate([n for _, n in by_text]), len(tokens)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts), pa.array(texts)], names=["token", "n", "texts"])
+
+
+def likelihood_ratio(toxic: np.ndarray, clean: np.ndarray, n_toxic: float, n_clean: float) -> np.ndarray:
+    """Twice the log-likelihood ratio of two shares to one common share, 0 where the toxic share is not the greater."""
+    both, words = toxic + clean, n_toxic + n_clean
+    ratio = 2 * sum(n * np.log(np.maximum(n, 1) * words / (both * of)) for n, of in ((toxic, n_toxic), (clean, n_clean)))
+    return np.where(toxic * n_clean > clean * n_toxic, ratio, 0.0)
 
 
 def _count_tokens(table: TokenTable) -> Callable:
@@ -176,9 +191,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_fitted: int = MAX_
     sample = F.broadcast(labelled_sample(labels, "toxic", max_fitted))  # bounded by max_fitted
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     fitted = rows.join(sample, "doc_id").select("doc_id", "text", "label")
-    toxic = (fitted.where("label = 1").select("text").mapInArrow(_toxic_tokens, "token long, n long")
-             .groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)).toPandas()  # bounded by the sample
-    table = TokenTable(toxic["token"].to_numpy(np.int64).view(np.uint64), toxic["n"].to_numpy(np.float64))
+    toxic = (fitted.where("label = 1").select("text").mapInArrow(_toxic_tokens, "token long, n long, texts long")
+             .groupBy("token").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")).where(F.col("n") >= LEAST_COUNT)).toPandas()  # bounded by the sample
+    hashes = toxic["token"].to_numpy(np.int64).view(np.uint64)
+    table = TokenTable(hashes, toxic["n"].to_numpy(np.float64))
     counted = (rows.join(sample, "doc_id", "left").select("text", F.coalesce("label", F.lit(-1)).alias("label"))
                .mapInArrow(_count_tokens(table), "row long, toxic long, clean long, n long")
                .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("toxic", "clean", "n"))).orderBy("row")).toPandas()
@@ -186,11 +202,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_fitted: int = MAX_
     if not len(counted) or not len(toxic) or not counted["clean"].iloc[-1]:
         return model
     clean, everything = (counted[c].to_numpy(np.float64) for c in ("clean", "n"))
-    prior = PRIOR_WORDS * everything[:-1] / everything[-1]
+    prior = np.maximum(PRIOR_WORDS * everything[:-1] / everything[-1], LEAST_PRIOR)
     a, b = table.values + prior, clean[:-1] + prior
     n_toxic, n_clean = counted["toxic"].iloc[-1] + PRIOR_WORDS, clean[-1] + PRIOR_WORDS
     odds = np.log(a / (n_toxic - a)) - np.log(b / (n_clean - b))
-    significant = odds / np.sqrt(1 / a + 1 / b) >= SIGNIFICANT
+    # Uses within one text come together, so they count as one piece of evidence.
+    share = TokenTable(hashes, (toxic["texts"] / toxic["n"]).to_numpy(np.float64)).values
+    ratio = share * likelihood_ratio(table.values, clean[:-1], counted["toxic"].iloc[-1], clean[-1])
+    significant = (odds > 0) & (ratio >= SIGNIFICANT**2)
     model.table = TokenTable(table.hashes[significant], odds[significant])
     if not significant.any():
         return model

@@ -137,6 +137,15 @@ def test_classifiers_on_held_out_documents(spark):
     assert np.mean([(r.score < 0.5) == bad[r.doc_id] for r in scored]) > 0.97
 
 
+def test_slur_that_is_rare_in_the_corpus(spark):
+    rng = random.Random(8)
+    bad = [i % 2 == 0 for i in range(80)]
+    texts = [prose(rng, 40) + (" nasty" if b else "") for b in bad] + ["long " * 20_000] * 40
+    labels = spark.createDataFrame([(i, int(b)) for i, b in enumerate(bad) if i < 60], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(frame(spark, texts), toxicity.fit_toxicity(frame(spark, texts), labels)).collect()
+    assert all((r.score >= 0.5) == (r.doc_id < 80 and bad[r.doc_id]) for r in scored)
+
+
 def test_classifiers_take_odd_rows_and_no_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for rows, n in ((frame(spark, ODD), len(ODD)), (empty(spark), 0)):
