@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 16
+#: Slots of a fingerprint. The standard error of a likeness is at most 0.5 / sqrt(SLOTS), here 0.044.
+SLOTS = 128
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 

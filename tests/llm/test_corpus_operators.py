@@ -101,6 +101,18 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
     assert near[2] == near[3] == 1 and abs(near[1] - true) < 0.09
 
 
+def test_fingerprints_of_default_size_are_accurate(spark):
+    rng, rows = random.Random(12), []
+    for i in range(60):
+        words = [f"w{i}x{k}" for k in range(200)]
+        same = rng.randint(140, 195)
+        rows.append((i, " ".join(words), " ".join(words[:same] + [w + "y" for w in words[same:]]), same / (400 - same)))
+    documents = spark.createDataFrame(rows, "doc_id long, a string, b string, true double")
+    found = fingerprints.fingerprint_documents(documents, ["doc_id"], ["a", "b"])
+    near = dict(found.select("doc_id", fingerprints.likeness("samples_a", "samples_b")).collect())
+    assert np.sqrt(np.mean([(near[i] - true) ** 2 for i, _, _, true in rows])) < 0.05
+
+
 def test_benchmark_items_are_found_and_others_left(spark):
     rng = random.Random(1)
     items = [prose(rng, n) for n in (3, 20, 45)]
