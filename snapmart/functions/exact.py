@@ -16,8 +16,21 @@ from pyspark.sql import functions as F
 
 
 def _signed(negative: Column, magnitude: Column) -> Column:
-    """``-magnitude`` where ``negative`` holds, else ``magnitude``, keeping its type."""
-    return F.when(negative, -magnitude).otherwise(magnitude)
+    """``-magnitude`` where ``negative`` holds, else ``magnitude``.
+
+    Taken from 0, because Spark's unary minus rounds a decimal to 34 digits.
+    """
+    return F.when(negative, F.lit(0) - magnitude).otherwise(magnitude)
+
+
+def _size(value: Column) -> Column:
+    """The absolute value with all 38 digits."""
+    return F.greatest(value, F.lit(0) - value)
+
+
+def _div(numerator: Column, denominator: Column) -> Column:
+    """The whole part of a quotient that fits 64 bits."""
+    return F.call_function("div", numerator, denominator)
 
 
 def _floor_quotient(numerator: Column, denominator: Column) -> Column:
@@ -43,36 +56,67 @@ def _scale_down(quotient: Column, scale: int) -> Column:
     return quotient.cast(f"decimal({37 - scale},0)") * step
 
 
+# Totals from here on are divided in parts, because their multiples leave no room in 38 digits.
+_WIDE = Decimal(10) ** 26
+# Splits a whole number of up to 36 digits into halves that fit 64 bits.
+_HALF = Decimal(10) ** 18
+
+
+def _in_steps(part: Column, total: Column, factor: int) -> tuple[Column, Column, Column, Column]:
+    """A large ``total`` cut into ``factor`` whole steps and a rest, and ``part`` counted in steps.
+
+    Returns the steps in ``part``, what is left of it, the step and the rest:
+    total = factor * step + rest, part = count * step + left.
+    """
+    step = F.floor(total * F.lit(Decimal(1) / factor)).cast("decimal(35,0)")
+    return _div(part, step), part % step, step, total % F.lit(factor)
+
+
 def percent_half_up(part: Column, total: Column, scale: int = 2) -> Column:
     """100 * part / total, rounded half away from zero to ``scale`` places.
 
-    ``part`` and ``total`` are decimals of scale at most 2. NULL when the
-    total is NULL or not positive.
+    Exact for all caps (``decimal(38,2)``) and prices (``decimal(29,8)``), a
+    part being no larger than its total where that has over 26 digits. NULL
+    when the total is NULL or not positive.
     """
-    unit = 10 ** scale
-    numerator = F.abs(part) * F.lit(200 * unit) + total
-    quotient = _floor_quotient(numerator, total * 2)
+    factor, size = 100 * 10 ** scale, _size(part)
+    count, left, step, rest = _in_steps(size, total, factor)
+    up = (left * 2 - step) * factor >= (count * 2 + 1) * rest
+    quotient = F.when(total < F.lit(_WIDE), _floor_quotient(size * F.lit(2 * factor) + total, total * 2)) \
+        .otherwise((count + up.cast("int")).cast("decimal(38,0)"))
     value = _signed(part < 0, _scale_down(quotient, scale)).cast(f"decimal(38,{scale})")
     return F.when(total > 0, value)
 
 
 def whole_percent(part: Column, total: Column) -> Column:
     """(100 * part) div total: the percentage cut toward zero to a whole number."""
-    value = _signed(part < 0, _floor_quotient(F.abs(part) * F.lit(100), total))
-    return F.when(total > 0, value.cast("decimal(38,0)"))
+    size = _size(part)
+    count, left, _, rest = _in_steps(size, total, 100)
+    over = left * 100 < count * rest
+    quotient = F.when(total < F.lit(_WIDE), _floor_quotient(size * F.lit(100), total)) \
+        .otherwise((count - over.cast("int")).cast("decimal(38,0)"))
+    return F.when(total > 0, _signed(part < 0, quotient).cast("decimal(38,0)"))
 
 
 def mean_half_away(total: Column, count: Column, scale: int) -> Column:
     """total / count rounded half away from zero to ``scale`` places.
 
-    ``total`` is an exact decimal sum whose scale is at most ``scale``. NULL
-    when ``count`` is 0.
+    ``total`` is an exact decimal sum whose scale is at most ``scale``. The
+    whole part is divided first, in two halves, and only its remainder is
+    scaled, so no total is too large. NULL when ``count`` is 0.
     """
-    unit = 10 ** scale
-    numerator = F.abs(total) * F.lit(2 * unit) + count
-    quotient = _floor_quotient(numerator, count * 2)
-    value = _signed(total < 0, _scale_down(quotient, scale)).cast(f"decimal(38,{scale})")
-    return F.when(count > 0, value)
+    unit, size, half = 10 ** scale, _size(total), F.lit(_HALF)
+    whole = F.floor(size)
+    high = _div(whole, half)
+    low = (high % count) * half + whole % half
+    quotient = _div(high, count) * half + _div(low, count)
+    rest = low % count + (size % 1).cast(f"decimal({scale + 1},{scale})")
+    part = _div(rest * F.lit(2 * unit) + count, count * 2).cast("decimal(38,0)")
+    # Spark keeps 6 places of a sum that could need more than 38 digits; beyond 6, one digit less avoids that.
+    digits = 38 - scale if scale <= 6 else 37 - scale
+    value = quotient.cast(f"decimal({digits},0)") + _scale_down(part, scale).cast(f"decimal({scale + 1},{scale})")
+    value = value.cast(f"decimal({digits + scale},{scale})")
+    return F.when(count > 0, _signed(total < 0, value).cast(f"decimal(38,{scale})"))
 
 
 def percent_of_amount(amount: Column, pct: Column) -> Column:

@@ -20,9 +20,9 @@ def with_group_total(df: DataFrame, value: str, total_name: str, partition_by: S
     execution broadcasts once it has measured it.
     """
     if not partition_by:
-        total = df.select(F.sum(value)).scalar()
+        total = df.select(F.try_sum(value)).scalar()
         return df.withColumn(total_name, total)
-    totals = df.groupBy(*partition_by).agg(F.sum(value).alias(total_name))
+    totals = df.groupBy(*partition_by).agg(F.try_sum(value).alias(total_name))
     return df.join(totals, list(partition_by), "left").select(*df.columns, total_name)
 
 

@@ -127,7 +127,7 @@ def cross_join_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.collect_list(F.when(F.col("symbol") == symbol, F.col("market_cap")))
 
     days = _staging(spark, tables_dir).groupBy("load_date").agg(
-        F.sum("market_cap").cast(CAP).alias("total_market_cap"), caps("BTC").alias("btc"), caps("ETH").alias("eth"))
+        F.try_sum("market_cap").cast(CAP).alias("total_market_cap"), caps("BTC").alias("btc"), caps("ETH").alias("eth"))
     with_btc = days.select("load_date", "total_market_cap", F.explode("btc").alias("btc_market_cap"), "eth")
     return with_btc.select("load_date", "total_market_cap", "btc_market_cap", F.explode("eth").alias("eth_market_cap"))
 
@@ -150,7 +150,7 @@ def market_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total market cap and mean 24-hour change on the newest date."""
     latest = models.latest_staging(_history(spark, tables_dir))
     return latest.groupBy("load_date").agg(
-        F.sum("market_cap").cast(CAP).alias("total_market_cap"),
+        F.try_sum("market_cap").cast(CAP).alias("total_market_cap"),
         F.avg("price_change_24h_pct").cast("double").alias("avg_change_24h"))
 
 

@@ -156,7 +156,7 @@ def summary_version_log(history: DataFrame) -> DataFrame:
         growing.alias("d_growing"), declining.alias("d_declining"),
     )
     per_batch = deltas.groupBy("load_date", "batch_id").agg(
-        F.sum("d_assets").alias("d_assets"), F.sum("d_cap").alias("d_cap"), F.sum("d_change").alias("d_change"),
+        F.sum("d_assets").alias("d_assets"), F.try_sum("d_cap").alias("d_cap"), F.sum("d_change").alias("d_change"),
         F.sum("d_growing").alias("d_growing"), F.sum("d_declining").alias("d_declining"))
     batches = history.select("batch_id", "load_date").distinct()
     filled = batches.join(per_batch, ["load_date", "batch_id"], "left").na.fill(0)
@@ -164,7 +164,7 @@ def summary_version_log(history: DataFrame) -> DataFrame:
     totals = filled.select(
         "batch_id", "load_date",
         F.sum("d_assets").over(running).alias("total_assets"),
-        F.sum("d_cap").over(running).alias("total_market_cap"),
+        F.try_sum("d_cap").over(running).alias("total_market_cap"),
         F.sum("d_change").over(running).alias("__change_sum"),
         F.sum("d_growing").over(running).alias("growing_count"),
         F.sum("d_declining").over(running).alias("declining_count"),

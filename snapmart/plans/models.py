@@ -107,7 +107,7 @@ def _day_figures(staging: DataFrame, benchmarks=BENCHMARKS) -> DataFrame:
     caps = [F.collect_list(F.when(F.col("symbol") == F.lit(symbol), F.col("market_cap"))).alias(f"__{column}_caps")
             for symbol, column in benchmarks]
     return staging.groupBy("load_date").agg(
-        F.sum("market_cap").alias("total_market_cap"),
+        F.try_sum("market_cap").alias("total_market_cap"),
         F.sum(change).alias("__change_sum"),
         F.count(change).alias("__change_n"),
         F.avg(change).cast("double").alias("avg_change_24h"),
@@ -176,7 +176,7 @@ def market_share_by_day(staging: DataFrame) -> DataFrame:
 
 def benchmark_caps_daily(staging: DataFrame, symbols: Sequence[str] = ("BTC", "ETH")) -> DataFrame:
     """Daily series of the benchmark rows with their share of the day's total cap."""
-    totals = staging.groupBy("load_date").agg(F.sum("market_cap").alias("day_market_cap"))
+    totals = staging.groupBy("load_date").agg(F.try_sum("market_cap").alias("day_market_cap"))
     rows = staging.where(F.col("symbol").isin(*symbols)).select("load_date", "asset_id", "symbol", "market_cap")
     return rows.join(totals, "load_date", "inner").select(
         "load_date", "asset_id", "symbol", "market_cap",
@@ -189,7 +189,7 @@ def category_matrix_daily(enriched: DataFrame) -> DataFrame:
     """Per date, assets and market cap in each (rank, movement) label pair present."""
     return enriched.groupBy("load_date", "rank_category", "price_movement_category").agg(
         F.count(F.lit(1)).alias("assets"),
-        F.sum("market_cap").cast("decimal(38,2)").alias("market_cap"),
+        F.try_sum("market_cap").cast("decimal(38,2)").alias("market_cap"),
     )
 
 

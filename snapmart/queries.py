@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.plans import checks, core, history, ingest, jobs, models, scheduler_log, summary
+from snapmart.plans import (
+    checks, core, dimension, history, ingest, jobs, models, performance, reconcile, scheduler_log, summary,
+)
 from snapmart.sinks.versions import read_versioned
 from snapmart.sinks.work import new_work_dir
 from snapmart.sources import responses as api
@@ -92,6 +94,26 @@ def price_change_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.price_change_drift(_staging(spark, tables_dir))
 
 
+def market_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cap-weighted price index of the whole market, chained from date to date."""
+    return performance.market_index(_staging(spark, tables_dir))
+
+
+def asset_period_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price change of every asset over the past 7, 30 and 90 days, on every date."""
+    return performance.period_returns(_staging(spark, tables_dir))
+
+
+def bitcoin_comovement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation and beta of every asset's daily change with bitcoin's."""
+    return performance.comovement(_staging(spark, tables_dir))
+
+
+def asset_dimension_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which symbol, name and rank category each asset had, and from when to when."""
+    return dimension.asset_periods(_staging(spark, tables_dir))
+
+
 def approx_change_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate percentiles of the 24-hour change per date."""
     return models.change_quantiles_daily(_staging(spark, tables_dir))
@@ -245,6 +267,17 @@ def check_unique_asset_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.duplicate_keys(_history(spark, tables_dir))
 
 
+def reconcile_core_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, how the clean core table and the stored history differ."""
+    return reconcile.reconcile_core(core.build_core(_raw(spark, tables_dir)), _history(spark, tables_dir))
+
+
+def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The furthest layer that holds each skipped date's data."""
+    return reconcile.backfill_plan(_task_runs(spark, tables_dir), _history(spark, tables_dir), _raw(spark, tables_dir),
+                                   _responses(spark, tables_dir))
+
+
 def summary_version_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's summary figures after every history batch."""
     return history.summary_version_log(_history(spark, tables_dir))

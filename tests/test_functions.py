@@ -45,6 +45,20 @@ def test_exact_arithmetic_matches_decimal_rounding(spark):
     assert out[0].pct == Decimal("12.34")
 
 
+def test_shares_and_means_are_exact_for_the_largest_values(spark):
+    decimal.getcontext().prec = 100
+    rnd, rows = random.Random(8), []
+    for _ in range(500):
+        total = Decimal(rnd.randint(1, 10 ** rnd.randint(20, 38) - 1)).scaleb(-2)
+        part = Decimal(int(total * 100) * rnd.randint(0, 20000) // 20000).scaleb(-2)  # often next to a half
+        rows.append((rnd.choice([1, -1]) * part, total, rnd.choice([1, 3, 1000, 10 ** 12 + 7])))
+    largest = Decimal("9" * 36 + ".99")
+    df = spark.createDataFrame([*rows, (largest, largest, 1)], "part decimal(38,2), tot decimal(38,2), n long")
+    for r in df.select("*", percent_half_up(F.col("part"), F.col("tot")).alias("pct"), whole_percent(F.col("part"), F.col("tot")).alias("whole"),
+                       mean_half_away(F.col("part"), F.col("n"), 2).alias("mean")).collect():
+        assert (r.pct, r.whole, r["mean"]) == (_round(100 * r.part / r.tot, "0.01"), int(100 * r.part / r.tot), _round(r.part / r.n, "0.01"))
+
+
 def test_shares_need_a_positive_total(spark):
     df = spark.createDataFrame([(Decimal("1"), Decimal("0")), (Decimal("1"), None)], "p decimal(38,2), t decimal(38,2)")
     assert [r[0] for r in df.select(percent_half_up(F.col("p"), F.col("t"))).collect()] == [None, None]
