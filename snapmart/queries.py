@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.plans import (
-    checks, core, dimension, history, ingest, jobs, models, performance, reconcile, scheduler_log, summary,
+    checks, compaction, core, dimension, history, ingest, jobs, models, performance, reconcile, scheduler_log, summary,
+    summary_versions,
 )
 from snapmart.sinks.versions import read_versioned
 from snapmart.sinks.work import new_work_dir
@@ -301,12 +302,33 @@ def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     Tables are written under a new folder of the session's shared checkpoint
     folder.
     """
-    hist = _history(spark, tables_dir)
-    root = new_work_dir(spark, "build_models")
-    current = jobs.update_current(spark, root, hist)
-    stamp = hist.select(F.max("load_datetime")).scalar()
-    summary_rows = jobs.refresh_summary(current, current, f"{root}/summary", stamp, resolved=True)
-    return jobs.build_models(spark, current, summary_rows, root)
+    return jobs.publish_history(_history(spark, tables_dir), new_work_dir(spark, "build_models"))
+
+
+def durable_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a new session finds of the published models when it knows only their folder.
+
+    One row per model: its kind, columns, rows and first and last date.
+    """
+    root = new_work_dir(spark, "durable_publish")
+    jobs.publish_history(_history(spark, tables_dir), root)
+    return jobs.inspect_models(spark, root)
+
+
+def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history table appended by month and then compacted to its current rows."""
+    path = f"{new_work_dir(spark, 'history_compaction')}/history"
+    compaction.append_batches(_history(spark, tables_dir), path)
+    compaction.compact_history(spark, path)
+    return read_versioned(spark, path)
+
+
+def summary_batches_applied(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dates each history batch recomputed in the daily summary, and whether their figures changed."""
+    path = f"{new_work_dir(spark, 'summary_batches_applied')}/summary"
+    summary_versions.apply_batches(_history(spark, tables_dir), path)
+    return read_versioned(spark, path).select(
+        "batch_id", "load_date", "batch_order", "summary_version", "total_assets", "figures_changed")
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Layout under a table's folder::
 
     data/version=<id>/[<partition>/]part-*.parquet
-    log/part-*.parquet        one row per commit: the version each partition is read from
+    log/part-*.parquet        one row per commit: the versions each partition is read from
 
 A write never touches files that readers use. Its rows go to a folder of
 their own, and only then one file is added to the log. A job that dies
@@ -54,16 +54,33 @@ def replace_partitions(df: DataFrame, path: str, by: str, partitions: Collection
                        cluster_by: Sequence[str]) -> None:
     """Replace the named ``partitions`` (``<by>=<value>``) by the rows of ``df``, all at once.
 
-    Rows are range-partitioned by partition and ``cluster_by``, so a task
-    writes few partitions and a large partition is split between tasks.
+    Rows are put in order of partition and ``cluster_by``, so a task writes
+    few partitions and a large partition is split between tasks.
     """
     spark, version = df.sparkSession, f"v{uuid.uuid4().hex}"
     if partitions:
-        df.repartitionByRange(by, *cluster_by).write.partitionBy(by).parquet(f"{path}/data/version={version}")
+        _write_partitions(df, f"{path}/data/version={version}", by, cluster_by)
     last = newest_commit(spark, path)
     commit(spark, path, df.schema, {**(last["versions"] if last else {}), **dict.fromkeys(partitions, version)})
 
 
+def append_rows(df: DataFrame, path: str, by: str, cluster_by: Sequence[str]) -> None:
+    """Add the rows of ``df`` to the partitions they belong to, all at once."""
+    spark, version = df.sparkSession, f"v{uuid.uuid4().hex}"
+    _write_partitions(df, f"{path}/data/version={version}", by, cluster_by)
+    written = read_if_exists(spark, f"{path}/data/version={version}")
+    # The partitions of one write are few (bounded by the calendar).
+    names = [f"{by}={r[0]}" for r in written.select(by).distinct().collect()] if written is not None else []
+    last = newest_commit(spark, path)
+    versions = last["versions"] if last else {}
+    commit(spark, path, df.schema, {**versions, **{n: f"{versions.get(n, '')} {version}".strip() for n in names}})
+
+
+def _write_partitions(df: DataFrame, folder: str, by: str, cluster_by: Sequence[str]) -> None:
+    order = (by, *cluster_by)
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(by).parquet(folder)
+
+
 def read_versioned(spark: SparkSession, path: str, partitions: Collection[str] | None = None) -> DataFrame | None:
     """The current rows of the table at ``path``, or None when it was never written.
 
@@ -74,8 +91,8 @@ def read_versioned(spark: SparkSession, path: str, partitions: Collection[str] |
     if last is None:
         return None
     schema = StructType.fromJson(json.loads(last["schema"]))
-    folders = [f"{path}/data/version={version}/{name}" for name, version in last["versions"].items()
-               if partitions is None or name in partitions]
+    folders = [f"{path}/data/version={version}/{name}" for name, versions in last["versions"].items()
+               for version in versions.split() if partitions is None or name in partitions]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*folders).select(*schema.names)
