@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+
+import pytest
 
 from snapmart.plans.ingest import ingest_raw
 from snapmart.sources.fetch import fetch_request, fetch_snapshots
@@ -12,6 +15,10 @@ from snapmart.sources.responses import source_snapshots
 GOOD = '{"timestamp": 1700000000000, "data": [{"id": "bitcoin", "symbol": "BTC", "priceUsd": "1.5"}]}'
 
 
+def request(number, uri="https://api.example/assets"):
+    return {"request_id": number, "uri": uri, "load_date": dt.date(2026, 1, 1)}
+
+
 class Flaky:
     """Fails with the given outcomes first, then answers ``GOOD``."""
 
@@ -19,8 +26,8 @@ class Flaky:
         self.failures = list(failures)
         self.calls = []
 
-    def __call__(self, uri, headers, timeout):
-        self.calls.append((uri, headers.get("Authorization"), timeout))
+    def __call__(self, request, headers, timeout):
+        self.calls.append((request["uri"], headers.get("Authorization"), timeout))
         if self.failures:
             f = self.failures.pop(0)
             if isinstance(f, Exception):
@@ -32,30 +39,55 @@ class Flaky:
 def test_two_failures_then_success_waits_one_then_two_seconds():
     waits = []
     t = Flaky(TimeoutError("read timed out"), (503, "<html>busy</html>"))
-    rows = fetch_request(7, "https://api.example/assets", dt.date(2026, 1, 1), t, {"Authorization": "Bearer x"},
-                         sleep=waits.append)
+    rows = fetch_request(request(7), t, {"Authorization": "Bearer x"}, sleep=waits.append)
     assert [r["attempt_no"] for r in rows] == [1, 2, 3]
     assert [r["http_status"] for r in rows] == [None, 503, 200]
-    assert waits == [1, 2]
+    assert waits == [1, 2] and [r["wait_seconds"] for r in rows] == [0, 1, 2]
+    assert [r["error"] is None for r in rows] == [False, False, True]
     assert t.calls[0][2] == 30
 
 
 def test_three_failures_exhaust_and_malformed_bodies_are_retried():
     waits = []
     t = Flaky((500, "oops"), (200, '{"data": [1'), ConnectionResetError("reset"))
-    rows = fetch_request(8, "u", dt.date(2026, 1, 1), t, {}, sleep=waits.append)
-    assert len(rows) == 3 and rows[-1]["http_status"] is None and waits == [1, 2]
+    rows = fetch_request(request(8), t, {}, sleep=waits.append)
+    assert len(rows) == 3 and all(r["error"] for r in rows) and rows[-1]["http_status"] is None and waits == [1, 2]
 
 
 def test_invalid_envelope_is_not_retried():
     t = Flaky((200, '{"timestamp": 1, "data": []}'))
-    assert len(fetch_request(9, "u", dt.date(2026, 1, 1), t, {}, sleep=lambda s: None)) == 1
+    assert len(fetch_request(request(9), t, {}, sleep=lambda s: None)) == 1
+
+
+def test_a_dripping_response_ends_at_the_deadline():
+    def drip(request, headers, timeout):
+        for _ in range(100):
+            time.sleep(0.05)  # made up for the test: a byte now and then, so no single wait is long
+        return 200, GOOD
+
+    began = time.monotonic()
+    row, = fetch_request(request(1), drip, {}, attempts=1, timeout=0.3)
+    assert time.monotonic() - began < 3 and row["http_status"] is None and "TimeoutError" in row["error"]
+
+
+def test_only_named_hosts_get_the_token(spark):
+    rows = [(i, uri, dt.date(2026, 1, 2)) for i, uri in enumerate(["https://api.example/a", "https://elsewhere.example/a"])]
+    requests = spark.createDataFrame(rows, "request_id long, uri string, load_date date")
+
+    def echo(request, headers, timeout):
+        return 401, headers.get("Authorization")
+
+    log = fetch_snapshots(requests, echo, "made-up-token", ["api.example"], attempts=1).collect()
+    assert {r.request_id: r.body for r in log} == {0: "Bearer made-up-token", 1: None}
+    with pytest.raises(ValueError):
+        fetch_snapshots(requests, echo, "made-up-token", [])
 
 
 def test_fetched_log_feeds_the_replay_and_ingest(spark):
     requests = spark.createDataFrame([(1, "https://api.example/assets", dt.date(2026, 1, 2))],
                                      "request_id long, uri string, load_date date")
-    log = fetch_snapshots(requests, transport=lambda uri, headers, timeout: (200, GOOD), token="made-up-token")
+    log = fetch_snapshots(requests, transport=lambda request, headers, timeout: (200, GOOD), token="made-up-token",
+                          token_hosts=["api.example"])
     outcome = source_snapshots(log).collect()
     assert [(r["outcome"], r["attempts_used"], r["wait_seconds"]) for r in outcome] == [("ok", 1, 0)]
     raw = ingest_raw(log).collect()
@@ -79,13 +111,11 @@ def test_landed_snapshot_files_replay_like_fetched_ones(spark, scratch_dir):
 
 
 def test_invalid_snapshot_can_fail_the_ingest(spark, scratch_dir):
-    import pytest
-
     from snapmart.plans import jobs
     from snapmart.sources.responses import InvalidSnapshot
 
     requests = spark.createDataFrame([(5, "https://api.example/assets", dt.date(2026, 1, 4))],
                                      "request_id long, uri string, load_date date")
-    log = fetch_snapshots(requests, transport=lambda uri, headers, timeout: (200, '{"timestamp": 1, "data": []}'))
+    log = fetch_snapshots(requests, transport=lambda request, headers, timeout: (200, '{"timestamp": 1, "data": []}'))
     with pytest.raises(InvalidSnapshot):
         jobs.ingest_day(log, f"{scratch_dir}/root", "2026-01-04", on_failed="error")
