@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import decontaminate, language, licences, mixing, quality, similar, tokens, toxicity
+from snapmart.llm import alignment, decontaminate, language, licences, mixing, quality, search, sharding, similar, tokens, toxicity
 from snapmart.llm.labels import fold
 from snapmart.sinks.work import new_work_dir
 from snapmart.sources.tables import read_table
@@ -20,9 +20,9 @@ from snapmart.sources.tables import read_table
 TOKENIZER = "word_bpe_49k.json"
 
 
-def tokenizer_file() -> str:
-    """The tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _judged(scored: DataFrame, held_out: Column) -> DataFrame:
@@ -77,3 +77,27 @@ def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licences.scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
+    """Every document's shard, and its place there, with nearly equal bytes in all shards."""
+    work = new_work_dir(spark, "shards")
+    sharding.describe_records(read_table(spark, tables_dir, "documents")).write.parquet(f"{work}/records")
+    records = spark.read.parquet(f"{work}/records")
+    placed = sharding.assign_shards(records, sharding.update_map(records, f"{work}/map", shards))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    work = new_work_dir(spark, "alignment")
+    alignment.align_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                           tokenizer_file("piece_bpe_32k.model")).write.parquet(work)
+    aligned = spark.read.parquet(work)
+    return alignment.rate_links(aligned, alignment.link_counts(aligned))
+
+
+def documents_of_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    return search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), new_work_dir(spark, "search"))
