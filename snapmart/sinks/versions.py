@@ -38,8 +38,9 @@ def newest_commit(spark: SparkSession, path: str) -> Row | None:
 def commit(spark: SparkSession, path: str, schema: StructType, versions: dict[str, str]) -> None:
     """Make ``versions`` (partition to version) what readers of the table see from now on."""
     last = newest_commit(spark, path)
-    row = (last["number"] + 1 if last else 0, schema.json(), versions)
-    spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/log")
+    spark.range(1, numPartitions=1).select(
+        F.lit(last["number"] + 1 if last else 0).cast("long").alias("number"), F.lit(schema.json()).alias("schema"),
+        F.from_json(F.lit(json.dumps(versions)), "map<string,string>").alias("versions")).write.mode("append").parquet(f"{path}/log")
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
