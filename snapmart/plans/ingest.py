@@ -9,7 +9,7 @@ from snapmart.functions.text import clock_from_instant
 from snapmart.plans.core import build_core
 from snapmart.schemas import RAW_SCHEMA
 from snapmart.sources.responses import (
-    MALFORMED, attempt_outcomes, decide_requests, flatten_records, source_snapshots,
+    MALFORMED, attempt_outcomes, attempt_statuses, decide_requests, flatten_records, source_snapshots,
 )
 
 RAW_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields)
@@ -28,8 +28,8 @@ def stamp_load(records: DataFrame, load_date, loaded_at, zone: str = "+03:00") -
     return records.withColumns({"load_date": day, "load_datetime": clock})
 
 
-def raw_rows_of(requests: DataFrame, attempts: DataFrame, zone: str = "+03:00") -> DataFrame:
-    """Raw-layer rows of the ``ok`` requests among ``requests``.
+def raw_rows_of(requests: DataFrame, attempts: DataFrame, zone: str = "+03:00", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw-layer rows of the ``ok`` requests among ``requests``, with their columns ``keep``.
 
     ``attempts`` are parsed attempts; each ok request contributes the
     records of its accepted attempt with the request's load date and the
@@ -40,10 +40,10 @@ def raw_rows_of(requests: DataFrame, attempts: DataFrame, zone: str = "+03:00")
         clock_from_instant(F.col("requested_at"), zone).alias("load_datetime"),
         "status", "envelope_timestamp", "records",
     )
-    ok = requests.where(F.col("outcome") == "ok").select("accepted_response_id", "load_date")
+    ok = requests.where(F.col("outcome") == "ok").select("accepted_response_id", "load_date", *keep)
     joined = ok.join(accepted, "accepted_response_id", "inner")
     return flatten_records(joined.withColumnRenamed("accepted_response_id", "response_id"),
-                           keep=("load_date", "load_datetime")).select(*RAW_COLUMNS)
+                           keep=("load_date", "load_datetime", *keep)).select(*RAW_COLUMNS, *keep)
 
 
 def ingest_raw(responses: DataFrame, zone: str = "+03:00") -> DataFrame:
@@ -53,10 +53,12 @@ def ingest_raw(responses: DataFrame, zone: str = "+03:00") -> DataFrame:
     envelope timestamp, the request's load date and the accepted attempt's
     start time as wall-clock text on the loader's clock (``zone``). Records
     repeated in one body stay repeated; nothing is cast or filtered.
-    Invalid and exhausted requests add nothing.
+    Invalid and exhausted requests add nothing, and only accepted bodies are
+    taken apart into records.
     """
-    attempts = attempt_outcomes(responses)
-    return raw_rows_of(source_snapshots(responses, attempts), attempts, zone)
+    requests = source_snapshots(responses)
+    accepted = requests.where(F.col("outcome") == "ok").select(F.col("accepted_response_id").alias("response_id"))
+    return raw_rows_of(requests, attempt_outcomes(responses.join(accepted, "response_id", "left_semi")), zone)
 
 
 def responses_to_core(responses: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def fetch_retry_report(responses: DataFrame) -> DataFrame:
         "n_http": F.count_if(within & (status != 200)),
         "n_malformed": F.count_if(within & (status == 200) & (F.col("status") == MALFORMED)),
     }
-    per_request = decide_requests(attempt_outcomes(responses), final=True, extra=extra)
+    per_request = decide_requests(attempt_statuses(responses), final=True, extra=extra)
     o = F.col("outcome")
     return per_request.groupBy("load_date").agg(
         F.count(F.lit(1)).alias("requests"),

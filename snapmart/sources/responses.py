@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from snapmart.schemas import RECORD_FIELDS
 from snapmart.sources.envelope_parser import (
-    KIND_NULL, KIND_NUMBER, KIND_OTHER, KIND_STRING, MALFORMED, PARSED_SCHEMA, VALID, parse_batches,
+    KIND_NULL, KIND_NUMBER, KIND_OTHER, KIND_STRING, MALFORMED, PARSED_SCHEMA, VALID, classify_batches, parse_batches,
 )
 
 # Fetch rules: attempts per request and the waits before the 2nd and 3rd attempt.
@@ -35,14 +35,23 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return responses.select("response_id", "body").mapInPandas(parse_batches, PARSED_SCHEMA)
 
 
+def attempt_statuses(responses: DataFrame) -> DataFrame:
+    """Every attempt once, with the status and record count of its envelope instead of its body.
+
+    Bodies are judged where they are read; only the narrow rows that remain
+    are shuffled to drop repeats.
+    """
+    rows = responses.select("response_id", "request_id", "attempt_no", "load_date", "http_status", "body")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.drop("body").schema.fields)
+    return unique_attempts(rows.mapInArrow(classify_batches, f"{columns}, status string, record_count int"))
+
+
 def validate_envelopes(responses: DataFrame) -> DataFrame:
     """Status of every HTTP-200 response body, once per response_id.
 
     ``record_count`` is the number of records of a valid envelope, else NULL.
     """
-    ok = unique_attempts(responses.where(F.col("http_status") == 200))
-    parsed = parse_responses(ok).select("response_id", "status", "record_count")
-    return ok.select("response_id", "request_id").join(parsed, "response_id", "inner")
+    return attempt_statuses(responses.where(F.col("http_status") == 200)).select("response_id", "request_id", "status", "record_count")
 
 
 def flatten_records(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -139,7 +148,7 @@ def decide_requests(attempts: DataFrame, final: bool = True, extra: dict[str, Co
     )
 
 
-def source_snapshots(responses: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
+def source_snapshots(responses: DataFrame) -> DataFrame:
     """Replay the attempt log under the fetch rules, one row per request.
 
     Attempts 1 to 3 are walked in order; the first that succeeded is
@@ -149,7 +158,7 @@ def source_snapshots(responses: DataFrame, attempts: DataFrame | None = None) ->
     retried), and ``exhausted`` after three failures. ``wait_seconds`` is the
     backoff spent before the attempts used: 0, 1 or 3 seconds.
     """
-    return decide_requests(attempt_outcomes(responses) if attempts is None else attempts, final=True)
+    return decide_requests(attempt_statuses(responses), final=True)
 
 
 class InvalidSnapshot(RuntimeError):

@@ -12,8 +12,8 @@ partition overwrite), so a batch replayed after a failure or a restart
 rewrites the same files: rows are never lost or doubled. When the input is
 complete, ``close_log`` decides what is left (a missing attempt then counts
 as a failure, as in the batch ingest). Those rows are a table of their own:
-if attempts arrive after all, it is emptied first and the requests are
-decided anew, so none is in the raw layer twice.
+if attempts arrive after all and decide one of its requests, that request
+leaves the table first, so none is in the raw layer twice.
 
 The raw layer is the rows of ``decided/`` and ``closing/`` together (``read_raw``).
 """
@@ -30,7 +30,7 @@ from snapmart.operators.dedup import keep_latest
 from snapmart.plans.ingest import RAW_COLUMNS, raw_rows_of
 from snapmart.schemas import RAW_SCHEMA
 from snapmart.sinks.tables import overwrite_partitions
-from snapmart.sinks.versions import commit, newest_commit, read_versioned, replace_table
+from snapmart.sinks.versions import read_versioned, replace_table
 from snapmart.sources.responses import attempt_outcomes, decide_requests
 from snapmart.sources.tables import read_if_exists
 from snapmart.streaming.runner import BATCH_BYTES, read_arrivals, run_batches
@@ -57,9 +57,6 @@ def _first_arrivals(log: DataFrame) -> DataFrame:
 def ingest_batch(batch: DataFrame, batch_id: int, log_path: str, raw_path: str, zone: str = "+03:00") -> None:
     """Log one micro-batch of attempts and emit the requests it decides."""
     spark = batch.sparkSession
-    closing = newest_commit(spark, f"{raw_path}/closing")
-    if closing is not None and closing["versions"]:
-        commit(spark, f"{raw_path}/closing", RAW_SCHEMA, {})
     arrivals = attempt_outcomes(batch).withColumn("arrival", F.lit(batch_id).cast("long"))
     overwrite_partitions(arrivals, log_path, ("load_date", "arrival"))
     touched = batch.select("request_id", "load_date").distinct()
@@ -73,6 +70,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, log_path: str, raw_path: str,
     now = decide_requests(attempts, final=False)
     before = decide_requests(attempts.where(F.col("arrival") < batch_id), final=False)
     newly = now.join(before.select("request_id"), "request_id", "left_anti")
+    closed = read_versioned(spark, f"{raw_path}/closing")
+    if closed is not None:
+        revised = closed.join(newly.select("request_id"), "request_id", "left_semi")
+        if not revised.isEmpty():
+            replace_table(closed.join(newly.select("request_id"), "request_id", "left_anti"), f"{raw_path}/closing")
     rows = raw_rows_of(newly, attempts, zone).withColumn("ingest_batch", F.lit(batch_id).cast("long"))
     overwrite_partitions(rows, f"{raw_path}/decided", ("load_date", "ingest_batch"))
 
@@ -90,7 +92,7 @@ def close_log(spark: SparkSession, log_path: str, raw_path: str, zone: str = "+0
     attempts = _first_arrivals(log)
     open_requests = decide_requests(attempts, final=True).join(
         decide_requests(attempts, final=False).select("request_id"), "request_id", "left_anti")
-    replace_table(raw_rows_of(open_requests, attempts, zone), f"{raw_path}/closing")
+    replace_table(raw_rows_of(open_requests, attempts, zone, ("request_id",)), f"{raw_path}/closing")
 
 
 def stream_ingest(spark: SparkSession, source: str, log_path: str, raw_path: str, checkpoint: str,

@@ -183,6 +183,15 @@ def test_an_earlier_attempt_arriving_after_a_restart_does_not_double_the_request
     assert [r["id"] for r in stream_ingest.read_raw(spark, raw).collect()] == ["asset1" if first_succeeded else "asset2"]
 
 
+def test_attempts_after_a_closing_leave_other_decisions_in_place(spark, scratch_dir):
+    land, raw = f"{scratch_dir}/landing", f"{scratch_dir}/raw"
+    other = _attempt(spark, 2, True).withColumns({"request_id": F.lit(77).cast("long"), "response_id": F.lit(770).cast("long")})
+    for i, attempt in enumerate([_attempt(spark, 2, True).unionByName(other), _attempt(spark, 1, True)]):
+        _land(attempt, land, i, 1)
+        stream_ingest.stream_ingest(spark, land, f"{scratch_dir}/log", raw, f"{scratch_dir}/cp", close=i == 0)
+    assert sorted(r["id"] for r in stream_ingest.read_raw(spark, raw).collect()) == ["asset1", "asset2"]
+
+
 def test_a_merge_that_dies_before_its_commit_keeps_the_stored_rows(spark, scratch_dir, monkeypatch):
     from snapmart.sinks import versions
 
