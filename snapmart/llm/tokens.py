@@ -88,14 +88,15 @@ class WordEncoder:
         A word of letters alone is one unit to the tokenizer, so its ids end
         at the first id that closes a word. A word of letters followed by
         ASCII signs has the ids of its two parts. Others are kept apart by a
-        special token.
+        special token, and so are words whose lower case has more than letters,
+        such as those with a Turkish capital İ: its dot becomes a sign.
         """
-        letters, joined, rest = {w: None for w in words if w.isalpha()}, [], []
+        letters, joined, rest = {w: None for w in words if w.lower().isalpha()}, [], []
         signs: dict[str, None] = {}
         for w in words:
             if w not in letters:
                 stem = w.rstrip(string.punctuation)
-                if stem.isalpha() and self.separator not in w:
+                if stem.lower().isalpha() and self.separator not in w:
                     joined.append((w, stem, w[len(stem):]))
                     letters.update({} if stem in self.places else {stem: None})
                     signs.update({} if w[len(stem):] in self.places else {w[len(stem):]: None})

@@ -66,6 +66,22 @@ def test_similar_documents_of_nothing(spark):
     assert similar.similar_documents(empty(spark)).count() == 0
 
 
+def test_ids_of_foreign_capitals_and_random_characters(spark, scratch_dir):
+    import zlib
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(12)
+    signs = "aİIıßǅ Ⅷ²½ñ̃é́ﬁ漢字ก็ 👍🏽'’.,!-_  \u200d\u00ad\u3000"
+    texts = ["YENİ!", "BELEDİYESİ.", "MİLLİ, İ İ. İİ", "İ!a", *["".join(rng.choices(signs, k=rng.randint(1, 40))) for _ in range(400)]]
+    tokens.write_tokens(frame(spark, texts), f"{scratch_dir}/t", path)
+    tokenizer = Tokenizer.from_file(path)
+    for row in tokens.token_digests(tokens.read_tokens(spark, f"{scratch_dir}/t")).collect():
+        ids = [*tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids, 1]
+        assert (row.n_tokens, row.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4"))), texts[row.doc_id]
+
+
 def test_tokens_equal_the_tokenizer(spark, scratch_dir):
     from tokenizers import Tokenizer
 
