@@ -10,6 +10,8 @@ and return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from snapmart.operators.extremes import arg_max, arg_min
 from snapmart.operators.shares import share_of_total
 from snapmart.plans import core, history, ingest, jobs, models, summary
 from snapmart.schemas import CAP, RAW_SCHEMA
-from snapmart.sinks.tables import append_history, overwrite_partitions, publish_table, publish_view
+from snapmart.sinks.tables import append_to_warehouse, overwrite_partitions, publish_table, publish_view
 from snapmart.sinks.work import new_work_dir
 from snapmart.sources.tables import read_catalog_table, read_day, read_if_exists, read_table, table_path
 
@@ -47,9 +49,10 @@ def scan_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history table registered in the session catalog and read back by name."""
-    _history(spark, tables_dir).createOrReplaceTempView("asset_history")
-    return read_catalog_table(spark, "asset_history")
+    """The stored history entered in the catalog as a table and read by its name; no row is copied."""
+    name = f"asset_history_{uuid.uuid4().hex}"
+    spark.catalog.createTable(name, path=table_path(tables_dir, "asset_history"), source="parquet")
+    return read_catalog_table(spark, name)
 
 
 def sink_partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,10 +69,11 @@ def sink_partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_warehouse_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Core appended to a history table as one batch, partitioned by month, read back."""
-    path = f"{new_work_dir(spark, 'sink_warehouse_append')}/history"
-    append_history(history.history_rows(core.build_core(_raw(spark, tables_dir)), 1), path)
-    return spark.read.parquet(path)
+    """Core appended as one batch to a catalog table partitioned by month, read back by name."""
+    name = f"history_{uuid.uuid4().hex}"
+    append_to_warehouse(history.history_rows(core.build_core(_raw(spark, tables_dir)), 1), name,
+                        options={"path": f"{new_work_dir(spark, 'sink_warehouse_append')}/history"})
+    return spark.table(name)
 
 
 def materialize_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -263,3 +264,17 @@ def test_models_after_a_backfill_and_a_daily_run_hold_every_day_in_any_session(s
     for name in ("staging_assets", "enriched_assets", "top_assets", "daily_summary"):
         assert sorted(r[0] for r in later.table(name).select("load_date").collect()) == DAYS, name
     assert later.table("market_overview").count() == 0  # there is no ETH row
+
+
+def test_the_daily_command_fetches_and_fills_a_named_table(spark, scratch_dir):
+    from snapmart import daily
+
+    rules = f"{scratch_dir}/rules"
+    spark.read.parquet(f"{tables('sf0.001')}/quality_rules.parquet").where("model = 'staging_assets' and enabled").limit(3).write.parquet(rules)
+    table = f"history_of_{os.path.basename(scratch_dir).replace('-', '_')}"
+    answer = _body(5)
+    for day in DAYS[:2]:
+        args = daily.parse(["--date", str(day), "--uri", "https://api.example/assets", "--root", scratch_dir, "--rules", rules, "--warehouse-table", table])
+        assert daily.run(spark, args, lambda request, headers, timeout: (200, answer)).count() == 3
+    assert sorted(r[0] for r in spark.table(table).select("load_date").collect()) == DAYS[:2]
+    assert spark.read.parquet(f"{scratch_dir}/responses").count() == 2
