@@ -17,7 +17,8 @@ sizes cut it into small blocks without losing a link:
    small candidate groups.
 4. In each group the product is taken block by block of n-grams, overlaps are
    accumulated and pairs below the bound are dropped. Large groups are dealt
-   into tiles, and every pair of tiles is a task of its own.
+   into tiles by size, and every pair of tiles that can hold a link is a task
+   of its own.
 
 Links are passed on as trees, never as all pairs of a group, and joined to
 components by rounds of star contractions.
@@ -244,6 +245,35 @@ def connected_components(edges: DataFrame, path: str) -> DataFrame:
         state.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
 
+def _deal(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """doc_id and the ``tasks`` that compare it, for every document of the candidate groups (node, component).
+
+    A group that fits one tile is one task. The documents of a larger one are
+    dealt by the size of their sets into bands so wide that linked documents
+    lie in the same or in adjacent ones, and by hash into tiles of a band. A
+    task then compares two such tiles, and tiles further apart never meet.
+    """
+    width = float(np.log(100 / percent) * 1.0001)  # a little more than needed, against rounding
+    sized = groups.join(sets.select(F.col("doc_id").alias("node"), F.greatest("n", F.lit(LEAST_WEIGHT)).alias("w"),
+                                    F.floor(F.log(F.col("n")) / width).cast("int").alias("band")), "node")
+    bands = sized.groupBy("component", "band").agg(F.sum("w").alias("w"))
+    tiles = F.struct("band", F.ceil(F.col("w") / TILE_WEIGHT).cast("int").alias("tiles"))
+    shape = bands.groupBy("component").agg(F.sum("w").alias("weight"), F.map_from_entries(F.collect_list(tiles)).alias("tiles"))  # a size has few bands
+    own = F.struct("band", F.pmod(F.xxhash64("node"), F.col("tiles")[F.col("band")]).cast("int").alias("tile"))
+
+    def tiles_of(band):
+        count = F.try_element_at("tiles", band)
+        return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.struct(band.alias("band"), i.cast("int").alias("tile")))) \
+            .otherwise(F.array().cast("array<struct<band:int,tile:int>>"))
+
+    # A task compares all its documents, so a tile needs none of its own once it meets another.
+    met = F.array_except(F.concat(*[tiles_of(F.col("band") + step) for step in (-1, 0, 1)]), F.array(F.col("own")))
+    pairs = F.transform(F.when(F.size(met) > 0, met).otherwise(F.array("own")),
+                        lambda other: F.xxhash64("component", F.least("own", other), F.greatest("own", other)))
+    return sized.join(shape, "component").withColumn("own", own).select(
+        F.col("node").alias("doc_id"), F.when(F.col("weight") <= TILE_WEIGHT, F.array(F.xxhash64("component"))).otherwise(pairs).alias("tasks"))
+
+
 def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """doc_id, ``n_shingles`` and ``component_id`` of every document of (doc_id, text).
 
@@ -270,12 +300,7 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
     near = met.repartition("gram").sortWithinPartitions("gram", "doc_id").select("gram", "doc_id", "n", "profile").mapInArrow(_candidates(percent), "u long, v long")
     groups = connected_components(near, f"{work}/near")
 
-    weight = F.greatest("n", F.lit(LEAST_WEIGHT))
-    weighed = groups.join(sets.select(F.col("doc_id").alias("node"), weight.alias("w")), "node").groupBy("component").agg(
-        F.ceil(F.sum("w") / TILE_WEIGHT).cast("int").alias("tiles"))
-    own = F.pmod(F.xxhash64("node"), "tiles").cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda other: F.xxhash64("component", F.least(own, other), F.greatest(own, other)))
-    tasks = groups.join(weighed, "component").select(F.col("node").alias("doc_id"), pairs.alias("tasks"))
+    tasks = _deal(groups, sets, percent)
     tasks.write.parquet(f"{work}/tasks")
     dealt = rows.join(spark.read.parquet(f"{work}/tasks"), "doc_id").select("doc_id", "text", F.explode("tasks").alias("task"))
     links = dealt.repartition("task").sortWithinPartitions("task", "doc_id").select("task", "doc_id", "text").mapInArrow(_links(size, percent), "u long, v long")
