@@ -8,6 +8,7 @@ the block's bytes, never a loop over words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,18 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(name, BATCH_ROWS)
 
 
+def release_memory() -> None:
+    """Hand the memory that finished arrays left behind back to the system, where the C library can.
+
+    Python workers wait for their next task with all they once held, and
+    count towards their executor's memory.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 @dataclass
 class TextBlock:
     """Whole texts laid end to end: text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""

@@ -39,13 +39,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.blocks import bound_batches, mix, shingle_hashes, text_blocks, word_hashes
+from snapmart.llm.blocks import bound_batches, mix, release_memory, shingle_hashes, text_blocks, word_hashes
 from snapmart.sinks.work import new_work_dir
 
 #: Bins of the frequency sketch that orders the n-grams.
 SKETCH_BINS = 1 << 18
-#: N-grams of a tile; a document counts as at least LEAST_WEIGHT of them, which bounds a tile's documents to 2,000.
-TILE_WEIGHT, LEAST_WEIGHT = 2_000_000, 1_000
+#: N-grams of a tile; a document counts as at least LEAST_WEIGHT of them, which bounds a tile's documents to 1,500.
+TILE_WEIGHT, LEAST_WEIGHT = 1_500_000, 1_000
 #: Documents that one n-gram brings together and that are compared pair by pair; more are passed on as one group.
 COMPARED = 2_000
 #: N-grams in a block of the matrix product.
@@ -213,6 +213,8 @@ def _links(size: int, percent: int) -> Callable:
                 members, roots = spanning_links(shared >= needed_overlap(n[:, None] + n[None, :], 0, percent))
                 found.append((ids[a:b][members], ids[a:b][roots]))
             yield _edges(*(np.concatenate(x) for x in zip(*found, strict=True)))
+            del table, sets
+            release_memory()
     return link
 
 

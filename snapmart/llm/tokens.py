@@ -27,11 +27,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapmart.llm.blocks import bound_batches, text_blocks
+from snapmart.llm.blocks import bound_batches, release_memory, text_blocks
 
 END_ID = 1
-#: Words of a worker's cache of encoded words, about 100 MB.
-CACHED_WORDS = 600_000
+#: Words of a worker's cache of encoded words, about 50 MB.
+CACHED_WORDS = 300_000
 #: Words encoded in one call of the tokenizer.
 WORDS_PER_CALL = 64
 
@@ -178,6 +178,7 @@ def _encode_partition(tokenizer_file: str, end_id: int):
                     pa.array(np.diff(offsets)), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids, pa.int32())),
                 ], names=["doc_id", "part", "part_start", "n_tokens", "tokens"])
                 seen += int(offsets[-1])
+        release_memory()
     return encode
 
 

@@ -62,6 +62,13 @@ def test_similar_documents_equal_all_pairs(spark, near_copies, size, percent):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_groups_larger_than_a_tile_lose_no_link(spark, near_copies, monkeypatch):
+    whole = {tuple(r) for r in similar.similar_documents(frame(spark, near_copies), 1, 60).collect()}
+    monkeypatch.setattr(similar, "TILE_WEIGHT", 300)
+    monkeypatch.setattr(similar, "LEAST_WEIGHT", 20)
+    assert {tuple(r) for r in similar.similar_documents(frame(spark, near_copies), 1, 60).collect()} == whole
+
+
 def test_similar_documents_of_nothing(spark):
     assert similar.similar_documents(empty(spark)).count() == 0
 
