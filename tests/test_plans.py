@@ -59,8 +59,8 @@ def test_python_runs_only_for_response_bodies(spark):
     for name in ("build_core", "enriched_assets", "mart_market_overview", "mart_daily_summary", "check_suite",
                  "summary_version_log", "resume_daily_refresh"):
         plan = _plan(getattr(queries, name)(spark, t))
-        assert "Python" not in plan and "MapInPandas" not in plan and "ArrowEval" not in plan, name
-    assert "MapInPandas" in _plan(queries.envelope_validate(spark, t))
+        assert not any(step in plan for step in ("Python", "MapInPandas", "MapInArrow", "ArrowEval")), name
+    assert "MapInArrow" in _plan(queries.envelope_validate(spark, t))
 
 
 def test_dedups_limit_each_key_before_the_shuffle(spark):
