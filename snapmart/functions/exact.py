@@ -141,3 +141,64 @@ def percent_of_amount(amount: Column, pct: Column) -> Column:
     cents = (a_whole * b_whole + cross_whole + tail).cast("decimal(36,0)")
     value = _signed((amount < 0) != (pct < 0), _scale_down(cents, 2)).cast("decimal(38,2)")
     return F.when(amount.isNotNull() & pct.isNotNull(), value)
+
+
+def _units(value: Column, scale: int) -> Column:
+    """value * 10**scale for a decimal of that scale: a whole number of up to 38 digits, sign kept."""
+    unit = F.lit(Decimal(10) ** scale)
+    whole = F.when(value < 0, F.ceil(value)).otherwise(F.floor(value))
+    return (whole * unit + ((value % 1) * unit).cast(f"decimal({scale},0)")).cast("decimal(38,0)")
+
+
+def _long_quotient(numerator: Column, denominator: Column) -> Column:
+    """floor(numerator / denominator) for whole numbers of any size, numerator >= 0 and denominator > 0."""
+    half = F.lit(_HALF)
+    high = _floor_quotient(numerator, half)
+    low = (high % denominator) * half + numerator % half
+    in_halves = _floor_quotient(high, denominator) * half + _floor_quotient(low, denominator)
+    return F.when(denominator < half, in_halves).otherwise(_floor_quotient(numerator, denominator)).cast("decimal(38,0)")
+
+
+def ratio_percent(part: Column, total: Column, scale: int) -> Column:
+    """100 * part / total of two decimals of ``scale``, rounded half away from zero to 2 places.
+
+    Unlike ``percent_half_up`` it takes parts of any size beside their total.
+    NULL when an input is NULL, the total is not positive or the result does
+    not fit ``decimal(38,2)``.
+    """
+    signed, whole_total = _units(part, scale), _units(total, scale)
+    size = _size(signed).cast("decimal(38,0)")
+    value = F.try_add(F.try_multiply(_long_quotient(size, whole_total), F.lit(100)), percent_half_up(size % whole_total, whole_total))
+    return F.when((total > 0) & part.isNotNull(), _signed(part < 0, value).cast("decimal(38,2)"))
+
+
+def amount_product(price: Column, count: Column) -> Column:
+    """price * count rounded half away from zero to cents, exactly.
+
+    ``price`` is a ``decimal(28,8)`` of at least 0, ``count`` a
+    ``decimal(38,8)``. Their product may need 66 digits, so it is added up from
+    partial products. NULL when the result does not fit ``decimal(38,2)``.
+    """
+    base = F.lit(Decimal(10) ** 14)  # 16 places of the product less 2 of the result
+    p, signed = _units(price, 8), _units(count, 8)
+    n = _size(signed).cast("decimal(38,0)")
+    p_high, p_low = _div(p, base).cast("decimal(14,0)"), (p % base).cast("decimal(14,0)")
+    n_high, n_low = _floor_quotient(n, base).cast("decimal(24,0)"), (n % base).cast("decimal(14,0)")
+    tail = _div(p_low * n_low + F.lit(Decimal(5) * 10 ** 13), base).cast("decimal(15,0)")
+    cents = F.try_add(F.try_add(F.try_multiply(p_high, n), p_low * n_high), tail)
+    return _signed(count < 0, cents * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
+
+
+def ratio_digits(part: Column, total: Column) -> Column:
+    """part / total as an array of digit groups that sorts like the exact ratio.
+
+    Both are ``decimal(28,8)`` with 0 <= part <= total. Two different ratios of
+    such numbers are more than 10**-57 apart, so 63 decimal places tell them apart.
+    """
+    rest, whole, group = _units(part, 8).cast("decimal(28,0)"), _units(total, 8).cast("decimal(28,0)"), F.lit(Decimal(10) ** 9)
+    digits = [_div(rest, whole)]
+    for _ in range(7):
+        rest = rest % whole
+        digits.append(_div(rest * group, whole))
+        rest = (rest * group % whole).cast("decimal(28,0)")
+    return F.array(*digits)

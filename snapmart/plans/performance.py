@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.functions.exact import percent_half_up
+from snapmart.functions.exact import percent_half_up, ratio_digits
 
 
 def market_index(staging: DataFrame) -> DataFrame:
@@ -88,3 +88,38 @@ def comovement(staging: DataFrame, benchmark: str = "bitcoin") -> DataFrame:
     return figures.select(
         "asset_id", F.col("days").cast("long").alias("days"), F.when(moved, correlation).alias("correlation"),
         F.when(moved, F.col("shared") / (F.col("market") * F.col("market"))).alias("beta"))
+
+
+def drawdowns(staging: DataFrame) -> DataFrame:
+    """The worst fall of every asset from an earlier peak, one row per asset.
+
+    A date's fall is measured from the greatest price up to that date. The
+    trough is the first date of the greatest fall, told apart exactly and not
+    by the rounded percentage; the peak is the latest earlier date with that
+    greatest price, and the recovery the first later date that reaches it. An
+    asset that never fell has 0 and no dates. Rows without a positive price
+    are left out.
+    """
+    price, day = F.col("price_usd"), F.col("load_date")
+    by_day = Window.partitionBy("asset_id").orderBy("load_date")
+    newest_first = Window.partitionBy("asset_id").orderBy(day.desc())
+    rows = staging.where(price > 0).select("asset_id", "load_date", "price_usd") \
+        .withColumn("peak", F.max("price_usd").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    at_peak = F.when(price == F.col("peak"), day)
+    rows = rows.select(
+        "asset_id", "load_date", "price_usd", "peak",
+        F.last(at_peak, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("peak_date"),
+        # The next date that is a peak itself is the first to reach this row's peak again.
+        F.last(at_peak, ignorenulls=True).over(newest_first.rowsBetween(Window.unboundedPreceding, -1)).alias("recovery_date"))
+    # Below one peak the lowest price is the greatest fall; only these are compared as ratios.
+    lowest = rows.groupBy("asset_id", "peak").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("price_usd", "load_date", "peak_date", "recovery_date")).alias("low"))
+    worst = lowest.groupBy("asset_id").agg(F.sum("n").alias("snapshots"), F.min(F.struct(
+        ratio_digits(F.col("low.price_usd"), F.col("peak")).alias("ratio"), F.col("low.load_date").alias("trough_date"),
+        "peak", "low")).alias("w"))
+    fell = F.col("w.low.price_usd") < F.col("w.peak")
+    return worst.select(
+        "asset_id", F.col("snapshots").cast("long").alias("snapshots"),
+        percent_half_up(F.col("w.peak") - F.col("w.low.price_usd"), F.col("w.peak")).cast("decimal(5,2)").alias("max_drawdown_pct"),
+        F.when(fell, F.col("w.low.peak_date")).alias("peak_date"), F.when(fell, F.col("w.trough_date")).alias("trough_date"),
+        F.when(fell, F.col("w.low.recovery_date")).alias("recovery_date"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from snapmart.plans import (
     checks, compaction, core, dimension, history, ingest, jobs, models, performance, reconcile, scheduler_log, summary,
-    summary_versions,
+    summary_versions, trading, withdrawal,
 )
 from snapmart.sinks.versions import read_versioned
 from snapmart.sinks.work import new_work_dir
@@ -110,6 +110,11 @@ def bitcoin_comovement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return performance.comovement(_staging(spark, tables_dir))
 
 
+def asset_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The worst fall of every asset from an earlier peak, and its recovery."""
+    return performance.drawdowns(_staging(spark, tables_dir))
+
+
 def asset_dimension_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which symbol, name and rank category each asset had, and from when to when."""
     return dimension.asset_periods(_staging(spark, tables_dir))
@@ -145,6 +150,18 @@ def build_core(spark: SparkSession, tables_dir: str) -> DataFrame:
     return core.build_core(_raw(spark, tables_dir))
 
 
+def price_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open, high, low and close price of every asset per day, week and month, from all raw runs."""
+    return trading.price_candles(_raw(spark, tables_dir))
+
+
+def build_trading_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, supply and average price per asset and date, written by load date and read back."""
+    path = f"{new_work_dir(spark, 'trading_activity')}/activity"
+    trading.build_trading_activity(_raw(spark, tables_dir), path)
+    return spark.read.parquet(path).select(*trading.ACTIVITY_COLUMNS)
+
+
 def audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows read, valid and kept per load date."""
     return core.audit_counts(_raw(spark, tables_dir))
@@ -323,6 +340,14 @@ def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_versioned(spark, path)
 
 
+def withdraw_history_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changes when the newest batch of every date loaded more than once is withdrawn from history."""
+    work = new_work_dir(spark, "withdraw_history_batches")
+    compaction.append_batches(_history(spark, tables_dir), f"{work}/history")
+    return withdrawal.withdraw_batches(spark, f"{work}/history", f"{work}/quarantine",
+                                       withdrawal.newest_reloads(_history(spark, tables_dir)))
+
+
 def summary_batches_applied(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dates each history batch recomputed in the daily summary, and whether their figures changed."""
     path = f"{new_work_dir(spark, 'summary_batches_applied')}/summary"
