@@ -9,14 +9,17 @@ exact weighted similarity of their shingles.
 
 Work narrows without loss. A text similar enough to an item holds at least one
 of any fifth of the item's shingles (and one more), hence the longest word of
-one of them; texts without such a word are left at one look at their words.
-In the others, only windows that share a shingle with an item are
-fingerprinted: the rest have similarity 0 to all items.
+one of them; texts without such a word are left at one look at their words,
+and the others unless they share a shingle with an item. Both are decided while
+a text is read, by bit sets of a fixed size, so texts are never shuffled to
+learn it. Only windows that share a shingle with an item are fingerprinted: the
+rest have similarity 0 to all items.
 
 Rules: NULL or empty texts hold nothing; an item with fewer words than a
-shingle is one shingle; items with the same words count once, under the
-smallest id; repeated documents are each reported; an empty benchmark leaves
-every document clean; extra columns are dropped.
+shingle is one shingle of them all and is found wherever a text has these words
+in a row; items with the same words count once, under the smallest id; repeated
+documents are each reported; an empty benchmark leaves every document clean;
+extra columns are dropped.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ SIMILARITY = 0.8
 #: Greatest distance of fingerprints that are compared. At a similarity of 0.8 the expected distance is 10 with a deviation of 3.
 RADIUS = 20
 BITS = 64
+#: Size of a bit set that tells which words or shingles the benchmark has: 1 MB, whatever the benchmark's size.
+SET_BITS = 1 << 23
 
 
 def split_words(text: Column) -> Column:
@@ -70,6 +75,26 @@ def anchor_words(items: DataFrame, similarity: float) -> DataFrame:
     return items.select(F.explode(F.slice(F.sort_array(longest, asc=False), F.lit(1), enough)).alias("a")).select("a.word").distinct()
 
 
+def _bit_places(value: Column) -> list[Column]:
+    """The two bits that stand for a 64-bit hash."""
+    return [F.pmod(v, F.lit(SET_BITS)).cast("int") for v in (value, F.shiftright(value, 32))]
+
+
+def bit_set(hashes: DataFrame) -> Column:
+    """One array of ``SET_BITS`` bits with those of all values in the only column of ``hashes`` set."""
+    place, bit = F.col("place"), F.lit(1).cast("bigint")
+    taken = hashes.toDF("hash").select(F.explode(F.array(*_bit_places(F.col("hash")))).alias("place")).groupBy(
+        F.shiftright(place, 6).cast("bigint").alias("id")).agg(F.bit_or(F.call_function("shiftleft", bit, place % 64)).alias("bits"))
+    every = hashes.sparkSession.range(SET_BITS // 64).join(taken, "id", "left").select("id", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits"))
+    return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "bits"))), lambda w: w["bits"])).scalar()
+
+
+def may_hold(bits: str, value: Column) -> Column:
+    """Whether the bit set in column ``bits`` has a hash; very rarely also true for one it does not have."""
+    first, second = (F.call_function("getbit", F.get(F.col(bits), F.shiftright(p, 6)), p % 64) == 1 for p in _bit_places(value))
+    return first & second
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
     """Every benchmark item (item_id, text) that a document (doc_id, text) holds.
 
@@ -81,22 +106,28 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, similarity: f
     spark, work = documents.sparkSession, new_work_dir(documents.sparkSession, "decontaminate")
     words = F.filter(split_words(F.col("text")), lambda w: w != "")
     items = benchmark.select("item_id", words.alias("words")).where(F.size("words") > 0).groupBy("words").agg(F.min("item_id").alias("item_id"))
-    (documents.select("doc_id", F.explode(split_words(F.col("text"))).alias("word")).join(anchor_words(items, similarity), "word", "left_semi")
-     .select("doc_id").distinct().write.parquet(f"{work}/ids"))
-    (documents.join(spark.read.parquet(f"{work}/ids"), "doc_id", "left_semi").select("doc_id", words.alias("words"))
-     .select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").alias("doc_words"), shingles("words").alias("shingles"))
+    size = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
+    sizes = sorted(r[0] for r in items.select(size).distinct().collect())  # 1 to SHINGLE_WORDS
+    by_size = F.coalesce(*(F.when(size == k, shingles("words", k)) for k in sizes or [SHINGLE_WORDS]))
+    item_shingles = items.select("item_id", F.size("words").alias("n_words"), size.alias("size"), by_size.alias("shingles"))
+    views = F.array(*(F.struct(F.lit(k).alias("size"), shingles("words", k).alias("shingles")) for k in sizes or [SHINGLE_WORDS]))
+    (documents.select("doc_id", words.alias("words"))
+     .withColumn("anchors", bit_set(anchor_words(items, similarity).select(F.xxhash64("word"))))
+     .where(F.exists("words", lambda w: may_hold("anchors", F.xxhash64(w))))
+     .select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").alias("doc_words"), F.inline(views))
+     .withColumn("known", bit_set(item_shingles.select(F.explode("shingles"))))
+     .where(F.exists("shingles", lambda s: may_hold("known", s))).drop("known")
      .write.parquet(f"{work}/texts"))
     texts = spark.read.parquet(f"{work}/texts")
 
-    item_shingles = items.select("item_id", F.size("words").alias("n_words"), shingles("words").alias("shingles"))
     # Windows: an item's length, placed so that a shared shingle lies where it lies in the item.
-    shared = texts.select("row", "doc_words", F.posexplode("shingles").alias("place", "shingle")).join(
-        item_shingles.select("n_words", F.posexplode("shingles").alias("at", "shingle")).distinct(), "shingle")
+    shared = texts.select("row", "doc_words", "size", F.posexplode("shingles").alias("place", "shingle")).join(
+        item_shingles.select("n_words", "size", F.posexplode("shingles").alias("at", "shingle")).distinct(), ["size", "shingle"])
     last = F.greatest(F.col("doc_words") - F.col("n_words"), F.lit(0))
     # Few are left of many texts: written, their size is known, and the texts need not be shuffled to meet them.
-    shared.select("row", "n_words", F.least(F.greatest(F.col("place") - F.col("at"), F.lit(0)), last).alias("first_word")).distinct().write.parquet(f"{work}/places")
+    shared.select("row", "size", "n_words", F.least(F.greatest(F.col("place") - F.col("at"), F.lit(0)), last).alias("first_word")).distinct().write.parquet(f"{work}/places")
     length = F.greatest(F.col("n_words") - SHINGLE_WORDS + 1, F.lit(1))
-    (spark.read.parquet(f"{work}/places").join(texts, "row")
+    (spark.read.parquet(f"{work}/places").join(texts, ["row", "size"])
      .select("row", "doc_id", "n_words", "first_word", F.slice("shingles", F.col("first_word") + 1, length).alias("held")).write.parquet(f"{work}/windows"))
     windows = spark.read.parquet(f"{work}/windows")
 
