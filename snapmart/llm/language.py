@@ -29,15 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm.blocks import bound_batches
-from snapmart.llm.labels import sample_by_hash
 
 ORDER = 4
 UNKNOWN = "und"
 DISCOUNT = 0.75
 #: Codes of a blank and of a letter that would otherwise be packed as a blank.
 BLANK, OTHER_LETTER = 32, 33
-#: Documents scored to calibrate rejection, and the share of them that may lie above the limit.
-MAX_CALIBRATED, REJECTED_SHARE = 5_000, 0.001
+#: Share of a language's training documents that may lie above its limit before a tenth is added to it.
+REJECTED_SHARE = 0.001
 #: Characters a text's evidence is counted for; neighbouring characters are not independent.
 EVIDENCE_CHARS = 50
 BLOCK_CHARS = 1 << 20
@@ -188,8 +187,8 @@ def fit_languages(documents: DataFrame) -> dict[str, CharModel]:
 
     Every gram is kept, so a model grows with the number of different grams in
     its language: 16 bytes for each, of which a corpus finds ever fewer new
-    ones. The rejection limit is taken from a bounded sample of the training
-    documents.
+    ones. The rejection limits are taken from all training documents, whose
+    cross-entropies are counted to four decimals.
     """
     bound_batches(documents.sparkSession)
     rows = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text", "lang")
@@ -201,10 +200,11 @@ def fit_languages(documents: DataFrame) -> dict[str, CharModel]:
         own = found.filter(pc.equal(names.indices, k))
         models[lang] = CharModel.of_counts(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy())
     if models:
-        sample = F.broadcast(sample_by_hash(rows.select("doc_id"), "doc_id", MAX_CALIBRATED).distinct())  # bounded by MAX_CALIBRATED
-        seen = rows.join(sample, "doc_id").select("doc_id", "text").mapInArrow(_predict(models), PREDICTED).toPandas().dropna()
-        for lang, own in seen.groupby("lang_pred"):
-            models[lang].limit = 1.1 * float(own["cross_entropy"].quantile(1 - REJECTED_SHARE))
+        seen = rows.select("doc_id", "text").mapInArrow(_predict(models), PREDICTED).where(F.col("cross_entropy").isNotNull())
+        counted = seen.groupBy("lang_pred", F.round("cross_entropy", 4).alias("reached")).agg(F.count("*").alias("n"))
+        limits = counted.groupBy("lang_pred").agg(F.percentile("reached", 1 - REJECTED_SHARE, F.col("n")).alias("reached"))
+        for lang, reached in limits.collect():  # one row for each language
+            models[lang].limit = 1.1 * reached
     return models
 
 

@@ -136,6 +136,15 @@ def test_fingerprints_of_default_size_are_accurate(spark):
     assert np.sqrt(np.mean([(near[i] - true) ** 2 for i, _, _, true in rows])) < 0.05
 
 
+def test_language_limits_come_from_all_documents(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 6) for _ in range(5_500)] + ["".join(rng.choices("bcdfghjq", k=30)) for _ in range(500)]
+    documents = frame(spark, texts, "made-up")
+    models = language.fit_languages(documents)
+    reached = language.identify_languages(documents, models).toPandas()["cross_entropy"]
+    assert models["made-up"].limit == pytest.approx(1.1 * reached.quantile(0.999), abs=2e-4)
+
+
 def test_benchmark_items_are_found_and_others_left(spark):
     rng = random.Random(1)
     items = [prose(rng, n) for n in (3, 20, 45)]
