@@ -136,6 +136,22 @@ def test_fingerprints_of_default_size_are_accurate(spark):
     assert np.sqrt(np.mean([(near[i] - true) ** 2 for i, _, _, true in rows])) < 0.05
 
 
+def test_fingerprints_need_no_row_for_each_word_and_slot(spark, capsys):
+    rows = spark.createDataFrame([(1, "a b a", "b"), (1, "c", None), (None, "", "")], "doc_id long, a string, b string")
+    found = fingerprints.fingerprint_documents(rows, ["doc_id"], ["a", "b"])
+    assert {r.doc_id: len(r.samples_a) for r in found.collect()} == {1: 128, None: 128}
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
+def test_fingerprint_hashes_equal_the_sql_function(spark):
+    values = [0, 1, -1, 2**62 + 5, -(2**63)]
+    rows = spark.createDataFrame([(v,) for v in values], "v long").select(F.xxhash64("v"), F.xxhash64("v", F.lit(7)), F.xxhash64(F.lit(7), "v")).collect()
+    v, seven = np.array(values, np.int64).view(np.uint64), np.array([7], np.uint64)
+    own = [fingerprints.hash_long(v), fingerprints.hash_int(seven, fingerprints.hash_long(v)), fingerprints.hash_long(v, fingerprints.hash_int(seven))]
+    assert [tuple(r) for r in rows] == list(zip(*(h.view(np.int64).tolist() for h in own), strict=True))
+
+
 def test_language_limits_come_from_all_documents(spark):
     rng = random.Random(8)
     texts = [prose(rng, 6) for _ in range(5_500)] + ["".join(rng.choices("bcdfghjq", k=30)) for _ in range(500)]
