@@ -6,7 +6,7 @@ numbers, and the raw layer must keep a bare number's text exactly as
 written (``1749341863819.590`` must not become ``1.74934186381959E12``).
 Spark's JSON reader turns bare numbers into doubles, so bodies are parsed
 once, batch by batch, with Python's standard ``json`` module keeping number
-text, inside ``mapInPandas``. Everything after that - deduplication,
+text, inside ``mapInArrow``. Everything after that - deduplication,
 flattening, joins and aggregates - runs as ordinary Spark operators.
 """
 
@@ -32,7 +32,7 @@ def unique_attempts(responses: DataFrame) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Parse the body of every response row (one output row per input row)."""
-    return responses.select("response_id", "body").mapInPandas(parse_batches, PARSED_SCHEMA)
+    return responses.select("response_id", "body").mapInArrow(parse_batches, PARSED_SCHEMA)
 
 
 def attempt_statuses(responses: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 import pytest
 
-from snapmart.sources.envelope_parser import VALID, _loads, _loads_deep, parse_envelope
+from snapmart.sources.envelope_parser import VALID, _loads, _loads_deep, parse_batches, parse_envelope
 
 
 def body(tokens: str, timestamp: str = "5", name: str = '"Bit"') -> str:
@@ -38,3 +41,12 @@ def test_deep_parser_agrees(text):
 def test_deep_parser_rejects(text):
     with pytest.raises(ValueError):
         _loads_deep(text)
+
+
+def test_records_are_handed_on_a_few_bodies_at_a_time():
+    bodies = [json.dumps({"timestamp": 1, "data": [{"id": f"made-up-{k}"} for k in range(5_000)]})] * 20 + [None, "{}"]
+    batch = pa.RecordBatch.from_pydict({"response_id": list(range(22)), "body": bodies})
+    parts = list(parse_batches(iter([batch])))
+    assert [i for part in parts for i in part["response_id"].to_pylist()] == list(range(22))
+    assert [n for part in parts for n in part["record_count"].to_pylist()] == [5_000] * 20 + [None, None]
+    assert max(sum(n or 0 for n in part["record_count"].to_pylist()) for part in parts) <= 15_000
