@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from snapmart.plans.ingest import ingest_raw
@@ -119,3 +121,21 @@ def test_invalid_snapshot_can_fail_the_ingest(spark, scratch_dir):
     log = fetch_snapshots(requests, transport=lambda request, headers, timeout: (200, '{"timestamp": 1, "data": []}'))
     with pytest.raises(InvalidSnapshot):
         jobs.ingest_day(log, f"{scratch_dir}/root", "2026-01-04", on_failed="error")
+
+
+def test_requests_are_taken_up_one_at_a_time():
+    class Requests:
+        """Hands out the function that fetches a batch instead of running it."""
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    n = 100
+    batch = pa.RecordBatch.from_pydict({"request_id": list(range(n)), "uri": ["https://api.example"] * n, "load_date": [dt.date(2026, 1, 1)] * n,
+                                        "note": ["x" * 100_000] * n})
+    fetch = fetch_snapshots(Requests(), lambda request, headers, timeout: (200, GOOD), token="")
+    tracemalloc.start()
+    log = [row for part in fetch(iter([batch])) for row in part["request_id"].to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert log == list(range(n)) and peak < 2_000_000
