@@ -13,8 +13,9 @@ sizes cut it into small blocks without losing a link:
    any common order. The order puts frequent n-grams last, so only rare ones
    bring documents together.
 3. Documents brought together are compared by a histogram of their n-gram
-   hashes: sets that differ too much in it cannot be linked. What remains are
-   small candidate groups.
+   hashes, finer the larger a set is: sets that differ too much in it cannot be
+   linked. What remains are small candidate groups. N-grams that bring the
+   same documents together count once.
 4. In each group the product is taken block by block of n-grams, overlaps are
    accumulated and pairs below the bound are dropped. Large groups are dealt
    into tiles by size, and every pair of tiles that can hold a link is a task
@@ -89,10 +90,10 @@ def _describe(size: int, percent: int, ranks: np.ndarray) -> Callable:
                 for a, b in zip(first[:-1], first[1:], strict=True):
                     own = np.unique(grams[a:b])
                     n = len(own)
-                    bins = 1 << min(max(n // 16, 32).bit_length(), 10)
+                    bins = 1 << min(max(n // 4, 32).bit_length(), 13)
                     order = (ranks[(own & np.uint64(SKETCH_BINS - 1)).astype(np.int64)] << np.uint64(56)) | (own >> np.uint64(8))
                     prefixes.append(own[np.argsort(order)[:n - -(-percent * n // 100) + 1 if n else 0]].view(np.int64))
-                    profile = np.bincount((own >> np.uint64(40)).astype(np.int64) & (bins - 1), minlength=bins).astype("<u2").tobytes()
+                    profile = np.minimum(np.bincount((own >> np.uint64(40)).astype(np.int64) & (bins - 1), minlength=bins), 255).astype(np.uint8).tobytes()
                     rows.append((n, own.sum(dtype=np.uint64).view(np.int64), np.bitwise_xor.reduce(mix(own), initial=np.uint64(0)).view(np.int64), profile))
                 n, total, blend, profile = zip(*rows, strict=True)
                 offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
@@ -131,11 +132,20 @@ def _borders(keys: np.ndarray) -> np.ndarray:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (gram, doc_id) of the n-grams that more than one document has."""
+    """Rows (circle, doc_id, root) of the n-grams that more than one document has.
+
+    ``circle`` is a hash of all documents that have the n-gram, so n-grams of
+    the same documents give equal rows. ``root`` is the smallest document where
+    there are too many to compare, else NULL.
+    """
     for table in _whole_groups(batches, "gram"):
-        borders = _borders(table["gram"].to_numpy())
-        several = np.repeat(np.diff(borders) > 1, np.diff(borders))
-        yield from table.filter(pa.array(several)).combine_chunks().to_batches()
+        ids, borders = table["doc_id"].to_numpy(), _borders(table["gram"].to_numpy())
+        sizes = np.diff(borders)
+        circles = np.repeat(np.add.reduceat(mix(ids.view(np.uint64)), borders[:-1]).view(np.int64), sizes)
+        roots, sizes = np.repeat(np.minimum.reduceat(ids, borders[:-1]), sizes), np.repeat(sizes, sizes)
+        several = sizes > 1
+        yield pa.RecordBatch.from_arrays([pa.array(circles[several]), pa.array(ids[several]), pa.array(roots[several], mask=sizes[several] <= COMPARED)],
+                                         names=["circle", "doc_id", "root"])
 
 
 def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,27 +168,35 @@ def _edges(members: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.maximum(members, others), pa.int64()), pa.array(np.minimum(members, others), pa.int64())], names=["u", "v"])
 
 
+def may_link(n: np.ndarray, profiles: list[bytes], percent: int) -> np.ndarray:
+    """Which pairs of sets their histograms allow to be linked; sizes ``n`` ascend.
+
+    Each pair is compared as finely as the smaller set's histogram is, whatever
+    other sets are there. Sets over 100 / percent times as large are left out.
+    """
+    near, widths = np.zeros((len(n), len(n)), bool), np.array([len(p) for p in profiles])
+    stops = np.searchsorted(n, n * 100 // percent, "right")
+    borders = _borders(widths)
+    for a, b in zip(borders[:-1], borders[1:], strict=True):
+        counts = np.stack([np.frombuffer(p, np.uint8).reshape(-1, widths[a]).sum(0, dtype=np.int16) for p in profiles[a:stops[b - 1]]])
+        for i in range(a, b):
+            differ = np.abs(counts[i + 1 - a:stops[i] - a] - counts[i - a]).sum(1, dtype=np.int64)
+            total = n[i] + n[i + 1:stops[i]]
+            near[i, i + 1:stops[i]] = differ <= total - 2 * needed_overlap(total, 0, percent)
+    return near | near.T
+
+
 def _candidates(percent: int) -> Callable:
     """Trees over the documents that share an n-gram and whose histograms allow a link."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, "gram"):
+        for table in _whole_groups(batches, "circle"):
             ids, n = table["doc_id"].to_numpy(), table["n"].to_numpy()
-            profiles, borders = table["profile"].to_pylist(), _borders(table["gram"].to_numpy())
+            profiles, borders = table["profile"].to_pylist(), _borders(table["circle"].to_numpy())
             found: list[tuple[np.ndarray, np.ndarray]] = []
             for a, b in zip(borders[:-1], borders[1:], strict=True):
-                if b - a > COMPARED:
-                    found.append((ids[a + 1:b], np.full(b - a - 1, ids[a])))
-                    continue
-                own = [np.frombuffer(p, "<u2").astype(np.int32) for p in profiles[a:b]]
-                bins = min(map(len, own))
-                counts = np.stack([p.reshape(-1, bins).sum(0, dtype=np.int32) for p in own])
-                total = n[a:b, None] + n[None, a:b]
-                allowed = total - 2 * needed_overlap(total, 0, percent)
-                differ = np.stack([np.abs(counts - row).sum(1) for row in counts])
-                members, roots = spanning_links(differ <= allowed)
+                members, roots = spanning_links(may_link(n[a:b], profiles[a:b], percent))
                 found.append((ids[a:b][members], ids[a:b][roots]))
-            if found:
-                yield _edges(*(np.concatenate(x) for x in zip(*found, strict=True)))
+            yield _edges(*(np.concatenate(x) for x in zip(*found, strict=True)))
     return compare
 
 
@@ -210,7 +228,8 @@ def _links(size: int, percent: int) -> Callable:
             for a, b in zip(borders[:-1], borders[1:], strict=True):
                 n = np.array([len(s) for s in sets[a:b]])
                 shared = overlaps(np.concatenate(sets[a:b]), np.repeat(np.arange(b - a), n), b - a)
-                members, roots = spanning_links(shared >= needed_overlap(n[:, None] + n[None, :], 0, percent))
+                linked = np.stack([row >= needed_overlap(own + n, 0, percent) for own, row in zip(n, shared, strict=True)])
+                members, roots = spanning_links(linked)
                 found.append((ids[a:b][members], ids[a:b][roots]))
             yield _edges(*(np.concatenate(x) for x in zip(*found, strict=True)))
             del table, sets
@@ -297,9 +316,12 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
     first = spark.read.parquet(f"{work}/first")
     distinct = sets.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
-    grams = distinct.select("doc_id", F.explode("prefix").alias("gram")).repartition("gram").sortWithinPartitions("gram")
-    met = grams.select("gram", "doc_id").mapInArrow(_shared, "gram long, doc_id long").join(sets.select("doc_id", "n", "profile"), "doc_id")
-    near = met.repartition("gram").sortWithinPartitions("gram", "doc_id").select("gram", "doc_id", "n", "profile").mapInArrow(_candidates(percent), "u long, v long")
+    grams = distinct.select(F.explode("prefix").alias("gram"), "doc_id").repartition("gram").sortWithinPartitions("gram")
+    grams.mapInArrow(_shared, "circle long, doc_id long, root long").distinct().write.parquet(f"{work}/circles")
+    circles = spark.read.parquet(f"{work}/circles")
+    met = circles.where("root IS NULL").join(sets.select("doc_id", "n", "profile"), "doc_id").select("circle", "n", "doc_id", "profile")
+    near = met.repartition("circle").sortWithinPartitions("circle", "n").mapInArrow(_candidates(percent), "u long, v long").unionByName(
+        circles.where("root IS NOT NULL").select(F.col("doc_id").alias("u"), F.col("root").alias("v")))
     groups = connected_components(near, f"{work}/near")
 
     tasks = _deal(groups, sets, percent)

@@ -11,6 +11,7 @@ import random
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,23 @@ def test_groups_larger_than_a_tile_lose_no_link(spark, near_copies, monkeypatch)
     assert {tuple(r) for r in similar.similar_documents(frame(spark, near_copies), 1, 60).collect()} == whole
 
 
+def test_texts_of_other_sizes_do_not_bring_different_long_texts_together():
+    rng = random.Random(11)
+    short, *long = (prose(rng, n) for n in (60, 4000, 4000, 4050, 4100))
+    copy = long[0] + " " + prose(rng, 40)
+    texts, ranks = [short, *long, copy], np.zeros(similar.SKETCH_BINS, np.uint64)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    rows = sorted((r for found in similar._describe(5, 80, ranks)([batch]) for r in found.to_pylist()), key=lambda r: r["n"])
+    met = pa.RecordBatch.from_pydict({"circle": [7] * len(rows), **{k: [r[k] for r in rows] for k in ("n", "doc_id", "profile")}})
+    assert [{r["u"], r["v"]} for found in similar._candidates(80)([met]) for r in found.to_pylist()] == [{1, 5}]
+
+
+def test_ngrams_of_the_same_documents_count_once():
+    met = pa.RecordBatch.from_pydict({"gram": [1, 1, 2, 2, 3, 4, 4, 4], "doc_id": [5, 9, 9, 5, 5, 5, 7, 9]})
+    rows = {(r["circle"], r["doc_id"]) for found in similar._shared([met]) for r in found.to_pylist()}
+    assert sorted(doc for _, doc in rows) == [5, 5, 7, 9, 9]
+
+
 def test_similar_documents_of_nothing(spark):
     assert similar.similar_documents(empty(spark)).count() == 0
 
