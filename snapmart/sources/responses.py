@@ -23,6 +23,18 @@ from snapmart.sources.envelope_parser import (
 # Fetch rules: attempts per request and the waits before the 2nd and 3rd attempt.
 MAX_ATTEMPTS = 3
 BACKOFF_SECONDS = (1, 2)
+#: Bytes of rows that reach a Python task at a time, where the session leaves Spark's default of 64 MB.
+BATCH_BYTES = "4m"
+
+
+def bound_batches(responses: DataFrame) -> None:
+    """Have bodies reach Python tasks in batches of a few megabytes, unless the session sets its own size.
+
+    A task holds up to two batches, so its memory does not follow the size of the log.
+    """
+    conf, name = responses.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(name) == "67108864b":
+        conf.set(name, BATCH_BYTES)
 
 
 def unique_attempts(responses: DataFrame) -> DataFrame:
@@ -32,6 +44,7 @@ def unique_attempts(responses: DataFrame) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Parse the body of every response row (one output row per input row)."""
+    bound_batches(responses)
     return responses.select("response_id", "body").mapInArrow(parse_batches, PARSED_SCHEMA)
 
 
@@ -41,6 +54,7 @@ def attempt_statuses(responses: DataFrame) -> DataFrame:
     Bodies are judged where they are read; only the narrow rows that remain
     are shuffled to drop repeats.
     """
+    bound_batches(responses)
     rows = responses.select("response_id", "request_id", "attempt_no", "load_date", "http_status", "body")
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.drop("body").schema.fields)
     return unique_attempts(rows.mapInArrow(classify_batches, f"{columns}, status string, record_count int"))

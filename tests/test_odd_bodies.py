@@ -6,8 +6,10 @@ import json
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from snapmart.sources.envelope_parser import VALID, _loads, _loads_deep, parse_batches, parse_envelope
+from snapmart.sources.responses import parse_responses
 
 
 def body(tokens: str, timestamp: str = "5", name: str = '"Bit"') -> str:
@@ -50,3 +52,16 @@ def test_records_are_handed_on_a_few_bodies_at_a_time():
     assert [i for part in parts for i in part["response_id"].to_pylist()] == list(range(22))
     assert [n for part in parts for n in part["record_count"].to_pylist()] == [5_000] * 20 + [None, None]
     assert max(sum(n or 0 for n in part["record_count"].to_pylist()) for part in parts) <= 15_000
+
+
+def test_bodies_reach_python_tasks_a_few_megabytes_at_a_time(spark):
+    rows = spark.range(12, numPartitions=1).select(F.col("id").alias("response_id"), F.repeat(F.lit("x"), 1 << 20).alias("body"))
+    assert parse_responses(rows).where("status = 'malformed'").count() == 12
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [len(batch)]})
+
+    found = [r.rows for r in rows.mapInArrow(sizes, "rows long").collect()]
+    assert sum(found) == 12
+    assert max(found) <= 5
