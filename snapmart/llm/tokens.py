@@ -15,10 +15,12 @@ first; an empty table gives an empty file set. Extra columns are not written.
 
 from __future__ import annotations
 
+import os
 import re
 import string
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +62,8 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str, separator: str = "<|endoftext|>"):
         from tokenizers import Tokenizer
 
+        # Threads of its own would each keep memory and share the cores with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.separator = separator
         self.separator_id = self.tokenizer.token_to_id(separator)
@@ -98,21 +102,23 @@ class WordEncoder:
                 stem = w.rstrip(string.punctuation)
                 if stem.lower().isalpha() and self.separator not in w:
                     joined.append((w, stem, w[len(stem):]))
-                    letters.update({} if stem in self.places else {stem: None})
-                    signs.update({} if w[len(stem):] in self.places else {w[len(stem):]: None})
+                    if stem not in self.places:
+                        letters[stem] = None
+                    if w[len(stem):] not in self.places:
+                        signs[w[len(stem):]] = None
                 else:
                     rest.append(w)
         self._add_encoded(list(letters), " ", self.closes_word)
         self._add_encoded(list(dict.fromkeys([*signs, *rest])), f" {self.separator} ", None)
         self.ids, self.starts = [np.concatenate(self.ids)], [np.concatenate(self.starts)]
-        parts = np.fromiter((self.places[x] for _, *pair in joined for x in pair), np.int64, 2 * len(joined))
+        parts = np.fromiter(map(self.places.__getitem__, chain.from_iterable(pair[1:] for pair in joined)), np.int64, 2 * len(joined))
         ids, ends = self._ids_of(parts)
         self._add([w for w, _, _ in joined], [ids], np.diff(ends[::2]))
 
     def _add_encoded(self, words: list[str], between: str, closes: np.ndarray | None) -> None:
         groups = [words[i:i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
         encoded = self.tokenizer.encode_batch_fast([between.join(g) + between for g in groups], add_special_tokens=False)
-        ids = np.fromiter((i for e in encoded for i in e.ids), np.int32)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.int32)
         if closes is not None:
             ends = np.flatnonzero(closes[ids])
             if len(ends) == len(words):
@@ -126,6 +132,8 @@ class WordEncoder:
         self._add(words, single, np.array([len(x) for x in single], np.int64))
 
     def _add(self, words: list[str], ids: list[np.ndarray], lengths: np.ndarray) -> None:
+        if not words:
+            return
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
         self.ids += ids
         self.starts.append(self.starts[-1][-1] + np.cumsum(lengths))
@@ -143,7 +151,7 @@ class WordEncoder:
         if new := [w for w in words if w not in self.places]:
             self.learn(new)
             self.ids, self.starts = [np.concatenate(self.ids)], [np.concatenate(self.starts)]
-        place = np.fromiter((self.places[w] for w in words), np.int64, len(words))[coded.indices.to_numpy()]
+        place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
         ids, ends = self._ids_of(place)
         ends = ends[np.cumsum(per_text)]
         if len(rows := np.flatnonzero(unsplittable.to_numpy(zero_copy_only=False))):

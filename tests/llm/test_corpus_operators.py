@@ -8,6 +8,8 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import subprocess
+import sys
 import textwrap
 
 import numpy as np
@@ -91,6 +93,29 @@ def test_similar_documents_of_nothing(spark):
     assert similar.similar_documents(empty(spark)).count() == 0
 
 
+def test_texts_without_a_word_of_letters_are_encoded():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = tokens.WordEncoder(path)
+    ids, offsets = encoder.encode(pa.array(["12 3,4", "?!"]), 1)
+    wanted = [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in ("12 3,4", "?!")]
+    assert [ids[s:e].tolist() for s, e in itertools.pairwise(offsets)] == wanted
+
+
+def test_encoding_words_starts_no_threads():
+    code = """if True:
+        import os, sys
+        import pyarrow as pa
+        from snapmart.llm.tokens import WordEncoder
+        encoder = WordEncoder(sys.argv[1])
+        before = len(os.listdir("/proc/self/task"))
+        encoder.encode(pa.array([" ".join(f"word{i}x" for i in range(5000))]), 1)
+        print(len(os.listdir("/proc/self/task")) - before)
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    assert subprocess.run([sys.executable, "-c", code, path], env=plain, capture_output=True, text=True, check=True).stdout.strip() == "0"
+
+
 def test_ids_of_foreign_capitals_and_random_characters(spark, scratch_dir):
     import zlib
 
