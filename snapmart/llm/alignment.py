@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,7 @@ class Vocabulary:
                     self.pieces[i] = bytes([int(piece[3:5], 16)])
             self.encode = lambda texts: model.encode(texts, num_threads=1)
         self.lengths = np.array([len(p) for p in self.pieces], np.int64)
+        self.table = pa.array(self.pieces, pa.large_binary())
 
 
 @lru_cache(maxsize=4)
@@ -98,25 +100,37 @@ def merge_ends(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> tu
 
 
 @lru_cache(maxsize=1)
-def _written(size: int) -> list[bytes]:
+def _written(size: int) -> pa.Array:
     """Every id below ``size`` in decimal digits, followed by each of the three signs."""
-    return [b"%d%c" % (i, sign) for i in range(size) for sign in b",|;"]
+    return pa.array([b"%d%c" % (i, sign) for i in range(size) for sign in b",|;"], pa.large_binary())
+
+
+def _joined(table: pa.Array, places: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """The entries of ``table`` at ``places``, joined for each text; ``counts`` says how many are whose."""
+    if not len(places):
+        return [b""] * len(counts)
+    _, offsets, data = table.take(pa.array(places)).buffers()
+    data, bounds = data.to_pybytes(), np.frombuffer(offsets, np.int64)[np.append(0, np.cumsum(counts))].tolist()
+    return [data[s:e] for s, e in zip(bounds, bounds[1:])]
 
 
 def _align_texts(texts: list[str | None], a: Vocabulary, b: Vocabulary) -> dict:
     """Columns of ``ALIGNED`` but for the ids, for texts that are held together."""
     filled = [i for i, t in enumerate(texts) if t]
-    ids = [v.encode([texts[i] for i in filled]) for v in (a, b)]
-    whole = [k for k, i in enumerate(filled)
-             if all(b"".join(map(v.pieces.__getitem__, own[k])) == b" " + texts[i].encode() for v, own in zip((a, b), ids, strict=True))]
+    sent = [b" " + texts[i].encode() for i in filled]
+    flat, n_tokens, whole = [], [], np.ones(len(filled), bool)
+    for v in (a, b):
+        ids = v.encode([texts[i] for i in filled])
+        flat.append(np.fromiter(chain.from_iterable(ids), np.int32))
+        n_tokens.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+        whole &= np.fromiter(map(bytes.__eq__, _joined(v.table, flat[-1], n_tokens[-1]), sent), bool, len(sent))
     counts = np.zeros((3, len(texts)), np.int64)  # tokens of A, of B, groups
     told = np.array(filled, np.int64)[whole]
-    flat = []
-    for side, own in enumerate(ids):
-        counts[side, told] = [len(own[k]) for k in whole]
-        flat.append(np.fromiter((i for k in whole for i in own[k]), np.int32, counts[side].sum()))
+    for side, n in enumerate(n_tokens):
+        counts[side, told] = n[whole]
+        flat[side] = flat[side][np.repeat(whole, n)]
     ends = [np.cumsum(v.lengths[own]) for v, own in zip((a, b), flat, strict=True)]
-    size = np.array([len(texts[i].encode()) + 1 for i in told], np.int64)
+    size = np.fromiter(map(len, sent), np.int64, len(sent))[whole]
     first = np.cumsum(size) - size
     spans = -(-size // SPAN)
     starts = np.repeat(first, spans) + SPAN * (np.arange(spans.sum()) - np.repeat(np.cumsum(spans) - spans, spans))
@@ -128,11 +142,9 @@ def _align_texts(texts: list[str | None], a: Vocabulary, b: Vocabulary) -> dict:
     signs = np.empty(len(flat[0]) + len(flat[1]), np.int64)
     for own, c, p, sign in zip(flat, cut, place, (1, 2), strict=True):
         signs[p] = own.astype(np.int64) * 3 + sign * c
-    written, table = signs.tolist(), _written(max(len(a.pieces), len(b.pieces)))
     counts[2, told] = np.diff(np.searchsorted(np.flatnonzero(cut[0]), np.append(0, np.cumsum(counts[0, told]))))
-    bounds = np.append(0, np.cumsum(counts[0] + counts[1])).tolist()
-    digests = [hashlib.sha256(b"".join(map(table.__getitem__, written[s:e]))[:-1]).hexdigest() if e > s else ""
-               for s, e in zip(bounds, bounds[1:])]
+    written = _joined(_written(max(len(a.pieces), len(b.pieces))), signs, counts[0] + counts[1])
+    digests = [hashlib.sha256(w[:-1]).hexdigest() if w else "" for w in written]
     offsets = np.append(0, np.cumsum(counts[2])).astype(np.int32)
     links = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(own[c])) for own, c in zip(flat, cut, strict=True)]
     return {"n_a": counts[0], "n_b": counts[1], "n_groups": counts[2], "groups_sha256": digests, "linked_a": links[0], "linked_b": links[1]}
