@@ -11,7 +11,7 @@ sizes cut it into small blocks without losing a link:
 1. Documents with equal sets are one row of the matrix.
 2. Two linked documents share one of their first ``n - needed + 1`` n-grams in
    any common order. The order puts frequent n-grams last, so only rare ones
-   bring documents together.
+   bring documents together, and only documents with sets of similar size.
 3. Documents brought together are compared by a histogram of their n-gram
    hashes, finer the larger a set is: sets that differ too much in it cannot be
    linked. What remains are small candidate groups. N-grams that bring the
@@ -148,6 +148,23 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["circle", "doc_id", "root"])
 
 
+def _shared_by_size(percent: int) -> Callable:
+    """As ``_shared``, for the documents of an n-gram that have sets of similar size.
+
+    The documents of an n-gram, ordered by the size ``n`` of their sets, are
+    parted wherever the next set is over 100 / percent times as large: none
+    before that place can be linked with one after it.
+    """
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = 0
+        for table in _whole_groups(batches, "gram"):
+            gram, n = table["gram"].to_numpy(), table["n"].to_numpy()
+            parts = last + 1 + np.cumsum(np.concatenate([[False], (gram[1:] != gram[:-1]) | (percent * n[1:] > 100 * n[:-1])]))
+            last = int(parts[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(parts), table["doc_id"].combine_chunks()], names=["gram", "doc_id"])
+    return lambda batches: _shared(part(batches))
+
+
 def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A tree over each connected group of a symmetric adjacency matrix: members and their group's first row."""
     left, members, roots = np.ones(len(linked), bool), [], []
@@ -316,8 +333,8 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
     first = spark.read.parquet(f"{work}/first")
     distinct = sets.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
-    grams = distinct.select(F.explode("prefix").alias("gram"), "doc_id").repartition("gram").sortWithinPartitions("gram")
-    grams.mapInArrow(_shared, "circle long, doc_id long, root long").distinct().write.parquet(f"{work}/circles")
+    grams = distinct.select(F.explode("prefix").alias("gram"), "doc_id", "n").repartition("gram").sortWithinPartitions("gram", "n")
+    grams.mapInArrow(_shared_by_size(percent), "circle long, doc_id long, root long").distinct().write.parquet(f"{work}/circles")
     circles = spark.read.parquet(f"{work}/circles")
     met = circles.where("root IS NULL").join(sets.select("doc_id", "n", "profile"), "doc_id").select("circle", "n", "doc_id", "profile")
     near = met.repartition("circle").sortWithinPartitions("circle", "n").mapInArrow(_candidates(percent), "u long, v long").unionByName(

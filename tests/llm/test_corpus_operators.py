@@ -154,6 +154,16 @@ def test_conversations_survive_formatting(spark):
     assert turns == {1: [("user", "</s><s>x\n"), ("assistant", ""), ("assistant", r"<\/s><\\s>")], 2: [("", "a"), ("a\\n\n<s>", "")]}
 
 
+def test_ngrams_bring_only_sets_of_similar_size_together():
+    rows = [(1, 10, 7), (1, 11, 3), (1, 40, 5), (2, 10, 7), (2, 11, 3), (2, 90, 4), (2, 100, 6), (3, 10, 1), (3, 12, 2)]
+    gram, n, doc_id = (pa.array(c, pa.int64()) for c in zip(*rows, strict=True))
+    found = pa.Table.from_batches(similar._shared_by_size(90)([pa.RecordBatch.from_arrays([gram, doc_id, n], names=["gram", "doc_id", "n"])])).to_pylist()
+    circles = {}
+    for row in found:
+        circles.setdefault(row["circle"], set()).add(row["doc_id"])
+    assert sorted(map(sorted, circles.values())) == [[3, 7], [4, 6]]
+
+
 def test_fingerprints_estimate_weighted_jaccard(spark):
     rng = random.Random(3)
     words = prose(rng, 300).split()
