@@ -20,7 +20,7 @@ import re
 import string
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -148,11 +148,13 @@ class WordEncoder:
         words = coded.dictionary.to_pylist()
         if len(self.places) + len(words) > CACHED_WORDS:
             self.forget_all_but(words)
-        if new := [w for w in words if w not in self.places]:
+        place = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        if len(missing := np.flatnonzero(place < 0)):
+            new = [words[i] for i in missing.tolist()]
             self.learn(new)
             self.ids, self.starts = [np.concatenate(self.ids)], [np.concatenate(self.starts)]
-        place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
-        ids, ends = self._ids_of(place)
+            place[missing] = np.fromiter(map(self.places.__getitem__, new), np.int64, len(new))
+        ids, ends = self._ids_of(place[coded.indices.to_numpy()])
         ends = ends[np.cumsum(per_text)]
         if len(rows := np.flatnonzero(unsplittable.to_numpy(zero_copy_only=False))):
             whole = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts.take(pa.array(rows)).to_pylist(), add_special_tokens=False)]
