@@ -128,11 +128,12 @@ def _sample(texts: list[str], slots: int) -> Callable:
     return sample
 
 
-def fingerprint_documents(documents: DataFrame, keys: list[str], texts: list[str], slots: int = SLOTS) -> DataFrame:
+def fingerprint_documents(documents: DataFrame, keys: list[str], texts: list[str], slots: int = SLOTS, keep: list[str] | None = None) -> DataFrame:
     """``keys`` and, for each of the text columns, ``samples_<column>``: an array of ``slots`` numbers.
 
     Everything is grouped by ``keys``: rows that are already partitioned by one
-    of them are not shuffled again. The sample of a slot is the (term, level)
+    of them are not shuffled again. With ``keep``, the array ``rows`` holds
+    those columns of every row of the group. The sample of a slot is the (term, level)
     of the smallest draw, kept as the hash below it.
     """
     bound_batches(documents.sparkSession)
@@ -141,9 +142,10 @@ def fingerprint_documents(documents: DataFrame, keys: list[str], texts: list[str
         clean = F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(WHITE_SPACE))
         return F.transform(F.split(clean, r"\s+"), lambda word: F.xxhash64(word))
 
-    hashed = documents.select(*keys, *(words(c).alias(c) for c in texts))
-    whole = hashed.groupBy(*keys).agg(*(F.flatten(F.collect_list(c)).alias(c) for c in texts))
-    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in whole.select(*keys).schema.fields]
+    hashed = documents.select(*keys, *(keep or []), *(words(c).alias(c) for c in texts))
+    kept = [F.collect_list(F.struct(*keep)).alias("rows")] if keep else []
+    whole = hashed.groupBy(*keys).agg(*kept, *(F.flatten(F.collect_list(c)).alias(c) for c in texts))
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in whole.drop(*texts).schema.fields]
     return whole.mapInArrow(_sample(texts, slots), ", ".join([*columns, *(f"`samples_{c}` array<bigint>" for c in texts)]))
 
 
